@@ -18,6 +18,16 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def stream_source_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` for a streaming file source.
+
+    A file source must be rooted at a folder; the one-character class makes the
+    path a glob whose root is ``base_dir`` while still matching only this table
+    (a single file or a folder of part files).
+    """
+    return os.path.join(base_dir, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
