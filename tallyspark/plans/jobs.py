@@ -63,9 +63,10 @@ def run_ingest(spark: SparkSession, requests: DataFrame, keys: DataFrame, accoun
         .withColumn("status", ingest_ops.final_status())
     out = ingest_ops.finish_ingest(decided, req)
     out["quota"] = quota
-    for name, key in [("reports", ["request_id"]), ("quota", ["request_id"]),
-                      ("rejected_requests", ["request_id"]), ("rejected_events", ["request_id", "event_index"])]:
-        _append_new(spark, out[name], paths[name], key)
+    for name, frame, key in [("reports", "report", ["request_id"]), ("quota", "quota", ["request_id"]),
+                             ("rejected_requests", "rejected_requests", ["request_id"]),
+                             ("rejected_events", "rejected_events", ["request_id", "event_index"])]:
+        _append_new(spark, out[frame], paths[name], key)
     _append_new(spark, out["stored"], paths["events"], ["id"], partition_col="event_date")
     return paths
 
@@ -105,11 +106,23 @@ def run_retention_cleanup(spark: SparkSession, events_path: str, keys: DataFrame
     report = retention.retention_cleanup_report(events, keys, accounts, as_of) \
         .withColumn("run_at", F.current_timestamp())
     report.write.mode("append").parquet(report_path)
-    affected = expired.select("event_date").distinct()
+    # The days holding expired rows: at most one per calendar day of the retained span.
+    affected_days = [r["event_date"] for r in expired.select("event_date").distinct().collect()]
+    if not affected_days:
+        return spark.read.parquet(report_path)
+    affected = spark.createDataFrame([(d,) for d in affected_days], "event_date date")
     keep = retention.retention_keep(events, keys, accounts, as_of).join(affected, "event_date", "left_semi")
     staged = new_run_dir(spark, "retention-staging")
     keep.write.partitionBy("event_date").parquet(staged)
-    _dynamic_overwrite(spark.read.parquet(staged), events_path, "event_date")
+    kept = read_if_exists(spark, staged)
+    kept_days = set() if kept is None else {r["event_date"] for r in kept.select("event_date").distinct().collect()}
+    if kept is not None:
+        _dynamic_overwrite(kept, events_path, "event_date")
+    # Dynamic overwrite only replaces partitions that receive rows; a day whose
+    # rows all expired is overwritten with an empty file instead.
+    empty = spark.createDataFrame([], events.drop("event_date").schema)
+    for day in sorted(set(affected_days) - kept_days):
+        empty.write.mode("overwrite").parquet(os.path.join(events_path, f"event_date={day}"))
     return spark.read.parquet(report_path)
 
 
