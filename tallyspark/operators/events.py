@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.wire import environment_fingerprint
 from tallyspark.schema import EVENT_COLUMNS
 
 
@@ -60,3 +61,19 @@ def resolve_user_identity(events: DataFrame) -> DataFrame:
         key = F.when(usable(c), F.col(c)).otherwise(key)
         source = F.when(usable(c), F.lit(c)).otherwise(source)
     return events.select("id", key.alias("user_key"), source.alias("source"))
+
+
+def backfill_user_identifier(events: DataFrame) -> DataFrame:
+    """Events with user_identifier filled when missing.
+
+    Order: the stored identifier, the installation id, the fingerprint hash,
+    and last the hash of the event's own environment (what client libraries
+    send as fingerprint when they cannot keep an installation id).
+    """
+    def usable(c: str):
+        return F.when(F.trim(F.col(c)) != "", F.col(c))
+
+    env = environment_fingerprint(F.col("package_name"), F.col("os_type"), F.col("os_version"),
+                                  F.col("architecture"), F.col("python_version"), F.col("cpu_count"))
+    return events.withColumn("user_identifier", F.coalesce(
+        usable("user_identifier"), usable("installation_id"), usable("fingerprint_hash"), env))
