@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # JSON bodies with a repeated key are valid JSON; the last value wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
