@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import hash_tree, phrase_index, secret_scan
+from tallyspark.llm import bin_completion, byte_network, hash_tree, phrase_index, repeats, secret_scan
 from tallyspark.llm.common import read_table
 
 
@@ -34,3 +36,31 @@ def benchmark_overlap(spark: SparkSession, table_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Language of every document, by a network trained on the three quarters that are not held out."""
+    docs = read_table(spark, table_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = byte_network.identify(docs, byte_network.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("_language.lang").alias("lang_pred"),
+                        F.col("_language.score").alias("score"))
+
+
+def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All documents as token pieces, packed into sequences of 2048 tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    return bin_completion.pack(bin_completion.cut_pieces(read_table(spark, table_dir, "documents"), tokenizer))
+
+
+def repeated_words_removed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document without words in runs of 20 words that already stand earlier in the corpus."""
+    cut = repeats.without_repeats(read_table(spark, table_dir, "documents"), repeats.Rule("word", 20, keep_first=True))
+    return cut.select("doc_id", F.col("n").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document without bytes in runs of 400 bytes that stand anywhere else too."""
+    cut = repeats.without_repeats(read_table(spark, table_dir, "documents"), repeats.Rule("byte", 400, keep_first=False))
+    return cut.select("doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
