@@ -103,16 +103,20 @@ def surroundings(docs: DataFrame, rule: Rule) -> DataFrame:
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
+            hashes, ids, places, before, behind = [], [], [], [], []
+            for doc, text, own in zip(batch["doc_id"], batch["text"], batch["places"]):
                 data = (text or "").encode()
                 codes, _ = rule.codes([data])
                 units = codes if rule.unit == "word" else np.frombuffer(data, np.uint8)
-                at = np.sort(np.asarray(places, dtype=np.int64))
-                ranges = RangeHash(codes)
-                out = [(units[max(p - more, 0):p][::-1].tobytes(), units[p + size:p + rule.length].tobytes())
-                       for p in at.tolist()]
-                yield pd.DataFrame({"hash": _signed(ranges.of(at, at + size)), "doc_id": doc, "at": at.astype(np.int32),
-                                    "before": [b for b, _ in out], "behind": [b for _, b in out]})
+                at = np.sort(np.asarray(own, dtype=np.int64))
+                hashes.append(RangeHash(codes).of(at, at + size))
+                ids.append(np.full(len(at), doc))
+                places.append(at)
+                before += [units[max(p - more, 0):p][::-1].tobytes() for p in at.tolist()]
+                behind += [units[p + size:p + rule.length].tobytes() for p in at.tolist()]
+            if hashes:
+                yield pd.DataFrame({"hash": _signed(np.concatenate(hashes)), "doc_id": np.concatenate(ids),
+                                    "at": np.concatenate(places).astype(np.int32), "before": before, "behind": behind})
 
     return docs.mapInPandas(rows, "hash long, doc_id long, at int, before binary, behind binary")
 
@@ -168,16 +172,16 @@ def extend(rows: pd.DataFrame, rule: Rule) -> pd.DataFrame:
 def repeated_spans(docs: DataFrame, rule: Rule) -> DataFrame:
     """Spans of units that lie in repeated runs: ``doc_id``, ``spans`` (start, end), for documents that have any.
 
-    ``docs`` has ``doc_id`` and ``text``. Equal ids count as one document each.
+    ``docs`` has ``doc_id`` and ``text``. Rows without an id get no spans.
     """
     rows = anchor_rows(docs, rule)
-    first = F.min(F.struct("doc_id", "at"))
-    kinds = rows.groupBy("hash", "around").agg(F.count("*").alias("n"), first.alias("first")).checkpoint()
-    copied = kinds.where("n > 1").select(F.col("hash").alias("_hash"), F.col("around").alias("_around"), "first")
-    same = (F.col("hash") == F.col("_hash")) & (F.col("around") == F.col("_around"))
+    kind = F.xxhash64("hash", "around").alias("kind")
+    kinds = rows.groupBy("hash", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
+    copied = kinds.where("n > 1").select(F.xxhash64("hash", "around").alias("_kind"), "first")
+    same = F.col("kind") == F.col("_kind")
     if rule.keep_first:
         same = same & (F.struct("doc_id", "at") != F.col("first"))
-    settled = rows.join(copied, same).select(
+    settled = rows.select(kind, "doc_id", "at").join(copied, same).select(
         "doc_id", F.greatest(F.col("at") - (rule.length - rule.anchor), F.lit(0)).alias("start"),
         (F.col("at") + rule.length).alias("end"))
     many = kinds.groupBy("hash").agg(F.count("*").alias("kinds")).where("kinds > 1").select(F.col("hash").alias("_hash"))
@@ -208,7 +212,7 @@ def without_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
     documents. Other input columns are ignored.
     """
     docs = id_and_text(docs)
-    spans = repeated_spans(docs, rule).withColumnRenamed("doc_id", "_doc")
+    spans = repeated_spans(docs.where("doc_id IS NOT NULL"), rule).withColumnRenamed("doc_id", "_doc")
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -224,5 +228,7 @@ def without_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
                 out.append((doc, kept, len(units), int(gone.sum()), int(np.count_nonzero(np.diff(gone, prepend=False) & gone))))
             yield pd.DataFrame(out, columns=["doc_id", "kept", "n", "n_removed", "n_spans"])
 
-    return (docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "spans")
-            .mapInPandas(rows, "doc_id long, kept binary, n long, n_removed long, n_spans long"))
+    # rows without an id are kept apart, so that both joins read one and the same shuffle of the texts
+    known = docs.where("doc_id IS NOT NULL").join(spans, F.col("doc_id") == F.col("_doc"), "left")
+    unknown = docs.where("doc_id IS NULL").withColumn("spans", F.lit(None).cast("array<struct<start:int,end:int>>"))
+    return (known.select("doc_id", "text", "spans").union(unknown).mapInPandas(rows, "doc_id long, kept binary, n long, n_removed long, n_spans long"))
