@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import new_run_dir
+
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read table ``name`` below ``table_dir`` with the schema stored in its files."""
@@ -24,6 +26,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def saved(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as a table below the shared checkpoint folder and read again.
+
+    Later steps then survive lost executors without repeating what came before.
+    """
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def gapless_number(rows: DataFrame, by: list[str], order: Column, name: str) -> DataFrame:
     """Number the rows of each ``by`` group 0, 1, 2, ... in column ``name``, without one task per group.
 

@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import (RangeHash, _BYTE_CODES, blocks, id_and_text, mix, shuffle_width, word_hashes)
+from tallyspark.llm.common import (RangeHash, _BYTE_CODES, blocks, id_and_text, mix, saved, shuffle_width,
+                                   word_hashes)
 
 _PLACE_BITS = np.uint64(28)
 _NONE = np.uint64(2**64 - 1)
@@ -174,7 +175,9 @@ def repeated_spans(docs: DataFrame, rule: Rule) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``. Rows without an id get no spans.
     """
-    rows = anchor_rows(docs, rule)
+    found = anchor_rows(docs, rule)
+    again = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    rows = saved(found.join(again, "hash", "left_semi"), "anchors")
     kind = F.xxhash64("hash", "around").alias("kind")
     kinds = rows.groupBy("hash", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
     copied = kinds.where("n > 1").select(F.xxhash64("hash", "around").alias("_kind"), "first")
@@ -231,4 +234,5 @@ def without_repeats(docs: DataFrame, rule: Rule) -> DataFrame:
     # rows without an id are kept apart, so that both joins read one and the same shuffle of the texts
     known = docs.where("doc_id IS NOT NULL").join(spans, F.col("doc_id") == F.col("_doc"), "left")
     unknown = docs.where("doc_id IS NULL").withColumn("spans", F.lit(None).cast("array<struct<start:int,end:int>>"))
-    return (known.select("doc_id", "text", "spans").union(unknown).mapInPandas(rows, "doc_id long, kept binary, n long, n_removed long, n_spans long"))
+    return (known.select("doc_id", "text", "spans").union(unknown)
+            .mapInPandas(rows, "doc_id long, kept binary, n long, n_removed long, n_spans long"))
