@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bin_completion, byte_network, hash_tree, phrase_index, repeats, secret_scan
+from tallyspark.llm import (bin_completion, byte_network, hash_tree, minhash_forest, phrase_index, repeats,
+                            secret_scan)
 from tallyspark.llm.common import read_table
 
 
@@ -49,9 +48,8 @@ def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of 2048 tokens."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        tokenizer = file.read()
-    return bin_completion.pack(bin_completion.cut_pieces(read_table(spark, table_dir, "documents"), tokenizer))
+    return bin_completion.pack(bin_completion.cut_pieces(read_table(spark, table_dir, "documents"),
+                                                         bin_completion.read_tokenizer()))
 
 
 def repeated_words_removed(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -64,3 +62,8 @@ def repeated_bytes_removed(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document without bytes in runs of 400 bytes that stand anywhere else too."""
     cut = repeats.without_repeats(read_table(spark, table_dir, "documents"), repeats.Rule("byte", 400, keep_first=False))
     return cut.select("doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Class of every document whose sets of three-word shingles are linked by a similarity of 85 % or more."""
+    return minhash_forest.near_duplicates(read_table(spark, table_dir, "documents"), words=3, threshold=0.85)

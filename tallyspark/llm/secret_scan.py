@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.common import id_and_text
+
 #: Kinds in the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
@@ -106,22 +108,28 @@ def likelihood_ratio(string: Column, table: list[float]) -> Column:
     return total / steps
 
 
-def scan(docs: DataFrame, table: list[float], margin: float = MARGIN) -> DataFrame:
-    """Secrets of every document: ``doc_id``, ``text``, ``base`` and ``spans``.
+def add_spans(docs: DataFrame, table: list[float], margin: float = MARGIN) -> DataFrame:
+    """``docs`` with the secrets of ``text`` in ``_base`` and ``_spans``.
 
-    ``base`` holds what the fixed patterns find. ``spans`` adds strings of 20 or more characters that the
+    ``_base`` holds what the fixed patterns find. ``_spans`` adds strings of 20 or more characters that the
     models call random and that touch no base span. A span has ``start``, ``end`` (code points, end
-    exclusive) and ``kind``, a place in ``KINDS``. Null and empty texts have no spans; every input row
-    gives one row; other input columns are ignored.
+    exclusive) and ``kind``, a place in ``KINDS``. Null and empty texts have no spans.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     run = RUN % LEAST_CHARS
-    runs = F.regexp_extract_all("text", F.lit(run), F.lit(0))
-    odd = F.transform(runs, lambda r: likelihood_ratio(r, table) > margin)
-    based = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-    based = based.select("*", pattern_spans(F.col("text")).alias("base"), _found(F.col("text"), run, 3, odd).alias("more"))
-    free = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return based.select("doc_id", "text", "base", F.array_sort(F.concat("base", free)).alias("spans"))
+    odd = F.transform(F.regexp_extract_all(text, F.lit(run), F.lit(0)), lambda r: likelihood_ratio(r, table) > margin)
+    based = docs.withColumns({"_base": pattern_spans(text), "_more": _found(text, run, 3, odd)})
+    free = F.filter("_more", lambda m: ~F.exists("_base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    return based.withColumn("_spans", F.array_sort(F.concat("_base", free))).drop("_more")
+
+
+def scan(docs: DataFrame, table: list[float], margin: float = MARGIN) -> DataFrame:
+    """Secrets of every document: ``doc_id``, ``text``, ``base`` and ``spans`` (see ``add_spans``).
+
+    Every input row gives one row; a null text counts as empty; other input columns are ignored.
+    """
+    return add_spans(id_and_text(docs).fillna("", ["text"]), table, margin).withColumnsRenamed(
+        {"_base": "base", "_spans": "spans"})
 
 
 def written(spans: Column) -> Column:
