@@ -12,8 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Runs of ASCII letters, digits and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Between words: all of ASCII but letters and digits.
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Characters beyond ASCII that lower() would change.
 CASED = r"[[\p{javaUpperCase}\p{Lt}]&&[^A-Z]]"
 #: Search terms are looked up in sets of at most this many, so a large benchmark takes several passes.
@@ -25,7 +25,8 @@ def words(text: Column) -> Column:
     text = F.coalesce(text.cast("string"), F.lit(""))
     lowered = F.when(text.rlike(CASED), F.translate(text, string.ascii_uppercase, string.ascii_lowercase)) \
         .otherwise(F.lower(text))
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    # regexp_extract_all copies the text for every match, which takes long on long texts
+    return F.array_remove(F.split(lowered, GAP), "")
 
 
 def test_windows(items: DataFrame, length: int) -> DataFrame:

@@ -26,7 +26,8 @@ HEX = r"[0-9a-f]{24,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 LEAST_CHARS = 20
 RUN = r"[A-Za-z0-9+/_=-]{%d,}"
-IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]{11,}"
+#: Letters and underscores of the identifiers and words to learn from.
+LEAST_LETTERS = 12
 #: Mean log-likelihood ratio a step (in nats) from which a string counts as random.
 MARGIN = 0.7
 
@@ -62,14 +63,15 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     """Training strings (``string``, ``random``) from all documents.
 
     Random ones are the values the fixed patterns find, and one made-up key a document: the base-64 form
-    of a digest of its id. Ordinary ones are the identifiers and words of 12 or more characters without a
-    digit.
+    of a digest of its id. Ordinary ones are the runs of 12 or more letters and
+    underscores.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     digest = F.base64(F.unhex(F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)))
     keys = F.concat(F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)),
                     F.regexp_extract_all(text, F.lit(HEX), F.lit(0)), F.array(digest))
-    words = F.filter(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0)), lambda w: ~w.rlike("[0-9]"))
+    # not regexp_extract_all, which copies the text for every match
+    words = F.filter(F.split(text, "[^A-Za-z_]+"), lambda w: F.length(w) >= LEAST_LETTERS)
     both = F.concat(F.transform(keys, lambda k: F.struct(k.alias("string"), F.lit(True).alias("random"))),
                     F.transform(words, lambda w: F.struct(w.alias("string"), F.lit(False).alias("random"))))
     return docs.select(F.explode(both).alias("s")).select("s.string", "s.random")
