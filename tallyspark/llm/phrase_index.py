@@ -8,10 +8,13 @@ are then intersected there, each shifted by the term's offset in the window.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.common import saved
+
 #: Between words: all of ASCII but letters and digits.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Characters beyond ASCII that lower() would change.
@@ -41,6 +44,17 @@ def test_windows(items: DataFrame, length: int) -> DataFrame:
             .distinct())
 
 
+def lookup(spark: SparkSession, terms: list[str]) -> Callable[[Column], Column]:
+    """Test whether a word is one of ``terms``, by a constant hash table of short lists."""
+    size = 2 * len(terms) + 1
+    lists: list[list[str]] = [[] for _ in range(size)]
+    place = F.pmod(F.hash("term"), F.lit(size))
+    for term, i in spark.createDataFrame([(t,) for t in terms], "term string").select("term", place).collect():
+        lists[i].append(term)
+    table = F.array(*[F.array(*[F.lit(t) for t in own]).cast("array<string>") for own in lists])
+    return lambda word: F.array_contains(F.get(table, F.pmod(F.hash(word), F.lit(size))), word)
+
+
 def postings(docs: DataFrame, terms: list[str], before: int, after: int) -> DataFrame:
     """Index entries of some terms: ``doc_id``, ``term``, ``position`` and the words around it.
 
@@ -48,8 +62,9 @@ def postings(docs: DataFrame, terms: list[str], before: int, after: int) -> Data
     and ``at`` the term's place in them, from 1.
     """
     split = docs.select("doc_id", words(F.col("text")).alias("w"))
+    sought = lookup(docs.sparkSession, terms)
     entries = F.filter(F.transform("w", lambda w, i: F.struct(w.alias("term"), i.alias("position"))),
-                       lambda e: e["term"].isin(terms))
+                       lambda e: sought(e["term"]))
     first = lambda e: F.greatest(e["position"] - before, F.lit(0))
     near = F.transform(entries, lambda e: F.struct(
         e["term"].alias("term"), e["position"].alias("position"), (e["position"] - first(e) + 1).alias("at"),
@@ -57,28 +72,19 @@ def postings(docs: DataFrame, terms: list[str], before: int, after: int) -> Data
     return split.select("doc_id", F.explode(near).alias("e")).select("doc_id", "e.*")
 
 
-def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """How often each of ``terms`` occurs in all documents: ``term``, ``n``."""
-    held = F.filter(words(F.col("text")), lambda w: w.isin(terms))
-    return docs.select(F.explode(held).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-
-
 def rarest_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """``windows`` with the ``term`` that is rarest in the documents and its ``offset``.
 
-    Windows with a term that no document has are left out: they can't occur. The terms of the test set pass
-    through the driver, never words of the documents.
+    Windows with a term that no document has are left out: they can't occur.
     """
-    terms = sorted(r["term"] for r in windows.select(F.explode("window").alias("term")).distinct().collect())
-    counts = {term: 0 for term in terms}
-    for i in range(0, len(terms), TERMS_A_PASS):
-        counts |= {r["term"]: r["n"] for r in term_counts(docs, terms[i:i + TERMS_A_PASS]).collect()}
-    ranks = docs.sparkSession.createDataFrame(list(counts.items()), "term string, n long")
-    placed = windows.select("*", F.posexplode("window").alias("offset", "term")).join(ranks, "term")
+    terms = windows.select(F.explode("window").alias("term")).distinct()
+    counts = (docs.select(F.explode(words(F.col("text"))).alias("term")).join(terms, "term")
+              .groupBy("term").agg(F.count("*").alias("n")))
+    placed = windows.select("*", F.posexplode("window").alias("offset", "term")).join(counts, "term", "left")
     window = Window.partitionBy("item_id", "window")
-    return (placed.withColumn("least", F.min("n").over(window))
+    return (placed.withColumn("missing", F.max(F.col("n").isNull()).over(window))
             .withColumn("place", F.row_number().over(window.orderBy("n", "term", "offset")))
-            .where("place = 1 AND least > 0").select("item_id", "window", "offset", "term"))
+            .where("place = 1 AND NOT missing").select("item_id", "window", "offset", "term"))
 
 
 def find_matches(docs: DataFrame, items: DataFrame, length: int = 13, slop: int = 2) -> DataFrame:
@@ -88,7 +94,8 @@ def find_matches(docs: DataFrame, items: DataFrame, length: int = 13, slop: int
     the window's words in order. Any other match has all of them in some order around the rarest one, in
     ``slop`` words more than the window has. Null texts have no words. Repeated rows give repeated matches.
     """
-    sought = rarest_terms(docs, test_windows(items, length)).cache()
+    sought = saved(rarest_terms(docs, test_windows(items, length)), "test-windows")
+    # the terms that pass through the driver are words of the test set
     rare = sorted(r["term"] for r in sought.select("term").distinct().collect())
     reach = length - 1 + slop
     size, start = F.size("window"), F.col("at") - F.col("offset")
