@@ -21,6 +21,8 @@ GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CASED = r"[[\p{javaUpperCase}\p{Lt}]&&[^A-Z]]"
 #: Search terms are looked up in sets of at most this many, so a large benchmark takes several passes.
 TERMS_A_PASS = 50_000
+#: Terms of the test set that are sent to all tasks to be counted; more of them are joined by a shuffle.
+BROADCAST_TERMS = 500_000
 
 
 def words(text: Column) -> Column:
@@ -63,8 +65,8 @@ def postings(docs: DataFrame, terms: list[str], before: int, after: int) -> Data
     """
     split = docs.select("doc_id", words(F.col("text")).alias("w"))
     sought = lookup(docs.sparkSession, terms)
-    entries = F.filter(F.transform("w", lambda w, i: F.struct(w.alias("term"), i.alias("position"))),
-                       lambda e: sought(e["term"]))
+    places = F.filter(F.sequence(F.lit(0), F.size("w")), lambda i: sought(F.get("w", i)))
+    entries = F.transform(places, lambda i: F.struct(F.get("w", i).alias("term"), i.alias("position")))
     first = lambda e: F.greatest(e["position"] - before, F.lit(0))
     near = F.transform(entries, lambda e: F.struct(
         e["term"].alias("term"), e["position"].alias("position"), (e["position"] - first(e) + 1).alias("at"),
@@ -78,6 +80,8 @@ def rarest_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
     Windows with a term that no document has are left out: they can't occur.
     """
     terms = windows.select(F.explode("window").alias("term")).distinct()
+    if terms.count() <= BROADCAST_TERMS:
+        terms = F.broadcast(terms)
     counts = (docs.select(F.explode(words(F.col("text"))).alias("term")).join(terms, "term")
               .groupBy("term").agg(F.count("*").alias("n")))
     placed = windows.select("*", F.posexplode("window").alias("offset", "term")).join(counts, "term", "left")
