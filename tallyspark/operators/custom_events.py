@@ -94,3 +94,17 @@ def custom_event_details(events: DataFrame, keys: DataFrame, start_date: date, e
         "user_id", F.lit(event_type).alias("event_type"),
         F.coalesce(F.col("total_count"), F.lit(0)).cast("bigint").alias("total_count"),
         F.coalesce(F.transform("s", lambda x: x["extra_data"]), F.array().cast("array<string>")).alias("samples"))
+
+
+# Event types that a time series can be requested for.
+CHARTABLE_EVENT_TYPE = r"^[A-Za-z0-9_.-]{1,200}\z"
+
+
+def unchartable_event_types(events: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per owner: custom event types whose names no time series accepts, with their number of events."""
+    custom = events.filter(F.col("entry_point").isNotNull() & F.col("extra_data").isNotNull()
+                           & ~F.col("entry_point").rlike(CHARTABLE_EVENT_TYPE))
+    per_key = custom.groupBy(F.col("api_key").alias("key"), F.col("entry_point").alias("event_type")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_key.join(keys.select("key", "user_id"), "key").groupBy("user_id", "event_type").agg(
+        F.sum("n").alias("count"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.wire import environment_fingerprint
+from tallyspark.functions.wire import environment_fingerprint, has_text
 from tallyspark.schema import EVENT_COLUMNS
 
 
@@ -54,7 +54,7 @@ def resolve_user_identity(events: DataFrame) -> DataFrame:
     order = ["user_identifier", "installation_id", "fingerprint_hash"]
 
     def usable(c: str):
-        return F.col(c).isNotNull() & (F.trim(F.col(c)) != "")
+        return F.col(c).isNotNull() & has_text(F.col(c))
 
     key, source = F.lit(None).cast("string"), F.lit(None).cast("string")
     for c in reversed(order):
@@ -71,9 +71,21 @@ def backfill_user_identifier(events: DataFrame) -> DataFrame:
     send as fingerprint when they cannot keep an installation id).
     """
     def usable(c: str):
-        return F.when(F.trim(F.col(c)) != "", F.col(c))
+        return F.when(has_text(F.col(c)), F.col(c))
 
     env = environment_fingerprint(F.col("package_name"), F.col("os_type"), F.col("os_version"),
                                   F.col("architecture"), F.col("python_version"), F.col("cpu_count"))
     return events.withColumn("user_identifier", F.coalesce(
         usable("user_identifier"), usable("installation_id"), usable("fingerprint_hash"), env))
+
+
+def deduplicate_events(events: DataFrame) -> DataFrame:
+    """One row per distinct event, with all its columns and ``copies``, the rows it stands for.
+
+    Clients without an answer send an event again, which is then stored under a new id. Rows that agree in
+    everything but ``id`` and ``received_at`` are copies; the first to arrive stays, ties by smallest id.
+    """
+    same = [c for c in events.columns if c not in ("id", "received_at")]
+    first = F.min(F.struct("received_at", "id")).alias("first")
+    return events.groupBy(*same).agg(first, F.count(F.lit(1)).alias("copies")).select(
+        *[F.col(f"first.{c}").alias(c) if c in ("id", "received_at") else F.col(c) for c in events.columns], "copies")

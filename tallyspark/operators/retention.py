@@ -67,3 +67,15 @@ def retention_cleanup_report(events: DataFrame, keys: DataFrame, accounts: DataF
         F.coalesce("keys_affected", F.lit(0)).cast("bigint").alias("keys_affected"),
         F.coalesce("keys_affected", F.lit(0)).cast("bigint").alias("users_affected"),
         F.lit(cutoff).alias("cutoff"))
+
+
+def retention_forecast(events: DataFrame, keys: DataFrame, accounts: DataFrame, next_run: datetime) -> DataFrame:
+    """Per free-plan key: events that the retention run at ``next_run`` will remove, and those that stay."""
+    cutoff = retention_cutoff(next_run)
+    counts = events.groupBy(F.col("api_key").alias("key")).agg(
+        F.count_if(_expired(cutoff)).alias("expiring"), F.count(F.lit(1)).alias("total"))
+    free = free_plan_keys(keys, accounts).join(accounts.select(F.col("id").alias("user_id"), "email"), "user_id")
+    expiring = F.coalesce("expiring", F.lit(0))
+    return free.join(counts, "key", "left").select(
+        "key_id", F.col("key").alias("api_key"), "package_name", "user_id", "email",
+        expiring.alias("expiring_events"), (F.coalesce("total", F.lit(0)) - expiring).alias("remaining_events"))

@@ -57,8 +57,7 @@ def dimension_daily_rollup(events: DataFrame, dimension: str, dates: DataFrame |
 
 def daily_user_sketches(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per (api_key, date): a HyperLogLog sketch of the non-null user identifiers."""
-    ev = events.filter(F.col("user_identifier").isNotNull())
-    return ev.groupBy("api_key", utc_date("event_timestamp").alias("date")).agg(
+    return events.groupBy("api_key", utc_date("event_timestamp").alias("date")).agg(
         F.hll_sketch_agg("user_identifier", lg_k).alias("users_sketch"))
 
 
@@ -71,6 +70,5 @@ def approx_unique_users(sketches: DataFrame, start_date: date, end_date: date) -
 
 def approx_unique_users_by_package(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-null users per package name over all keys and time."""
-    ev = events.filter(F.col("user_identifier").isNotNull())
-    agg = ev.groupBy("package_name").agg(F.hll_sketch_agg("user_identifier", lg_k).alias("s"))
+    agg = events.groupBy("package_name").agg(F.hll_sketch_agg("user_identifier", lg_k).alias("s"))
     return agg.select("package_name", F.hll_sketch_estimate("s").alias("approx_unique_users"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tallyspark.operators import billing, entities, ingest as ingest_ops, retention, rollups
+from tallyspark.operators import billing, entities, events as event_ops, ingest as ingest_ops, retention, rollups
 from tallyspark.schema import DEFAULT_AS_OF, DEFAULT_END_DATE, DEFAULT_START_DATE
 from tallyspark.session import new_run_dir
 from tallyspark.sources import Tables
@@ -28,8 +28,10 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_col: str) -> None:
@@ -91,6 +93,13 @@ def ingest_events(spark: SparkSession, table_dir: str, out_dir: str | None = Non
     return spark.read.parquet(paths["events"])
 
 
+def deduplicate_events(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the events table without repeated uploads and return it."""
+    path = os.path.join(out_dir or new_run_dir(spark, "deduplicate"), "events")
+    event_ops.deduplicate_events(Tables(spark, table_dir).analytics_events).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- retention
 
 def run_retention_cleanup(spark: SparkSession, events_path: str, keys: DataFrame, accounts: DataFrame,

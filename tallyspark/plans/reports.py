@@ -439,3 +439,20 @@ def free_plan_event_stats(spark, table_dir, as_of=AS_OF) -> DataFrame:
 def retention_cleanup_report(spark, table_dir, as_of=AS_OF) -> DataFrame:
     t = _t(spark, table_dir)
     return retention.retention_cleanup_report(t.analytics_events, t.api_keys, t.accounts, as_of)
+
+
+# ---------------------------------------------------------------- allowances, expiry and names to mend
+
+def retention_forecast(spark, table_dir, next_run: datetime = AS_OF + timedelta(hours=3)) -> DataFrame:
+    t = _t(spark, table_dir)
+    return retention.retention_forecast(t.analytics_events, t.api_keys, t.accounts, next_run)
+
+
+def monthly_event_usage(spark, table_dir) -> DataFrame:
+    t = _t(spark, table_dir)
+    return billing.monthly_event_usage(t.analytics_events, t.api_keys, t.accounts)
+
+
+def unchartable_event_types(spark, table_dir) -> DataFrame:
+    t = _t(spark, table_dir)
+    return custom_events.unchartable_event_types(t.analytics_events, t.api_keys)

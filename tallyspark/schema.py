@@ -90,7 +90,7 @@ WIRE_INT_FIELDS = {"cpu_count": (1, 1000), "total_memory_gb": (1, 1000)}
 
 # Custom property limits.
 MAX_CUSTOM_PROPERTIES = 50
-PROPERTY_NAME_PATTERN = "^[A-Za-z0-9_]{1,64}$"
+PROPERTY_NAME_PATTERN = r"^[A-Za-z0-9_]{1,64}\z"
 MAX_PROPERTIES_CHARS = 10 * 1024
 MAX_PROPERTIES_DEPTH = 5
 
