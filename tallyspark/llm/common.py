@@ -85,7 +85,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 #: Bytes that end a word: space and the control characters tab to carriage return.
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 #: Texts are hashed in blocks of about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -66,9 +66,9 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``same`` (hash of the whole set) and ``signature``."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [(t or "").encode() for t in batch["text"]]
+            texts = [t or "" for t in batch["text"]]
             for i, j in blocks(np.array([len(t) for t in texts])):
-                sets = shingle_sets(texts[i:j], words)
+                sets = shingle_sets([t.encode() for t in texts[i:j]], words)
                 full = [k for k, s in enumerate(sets) if len(s)]
                 signed: list[bytes | None] = [None] * len(sets)
                 if full:

@@ -88,10 +88,10 @@ def anchor_rows(docs: DataFrame, rule: Rule) -> DataFrame:
     """All anchors of ``docs``: ``hash``, ``around``, ``doc_id``, ``at``."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [(t or "").encode() for t in batch["text"]]
+            texts = [t or "" for t in batch["text"]]
             ids = batch["doc_id"].to_numpy()
             for i, j in blocks(np.array([len(t) for t in texts])):
-                own, at, hashes, around = find_anchors(texts[i:j], rule)
+                own, at, hashes, around = find_anchors([t.encode() for t in texts[i:j]], rule)
                 yield pd.DataFrame({"hash": _signed(hashes), "around": _signed(around), "doc_id": ids[i:j][own],
                                     "at": at.astype(np.int32)})
 
