@@ -108,3 +108,28 @@ def unchartable_event_types(events: DataFrame, keys: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     return per_key.join(keys.select("key", "user_id"), "key").groupBy("user_id", "event_type").agg(
         F.sum("n").alias("count"))
+
+
+def custom_property_values(events: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per owner and custom event type, how often each property value was sent.
+
+    Numbers share one row per property with their least, greatest and mean value. Nulls, lists and objects are
+    left out, as is ``api_key``, which older clients add.
+    """
+    # of equal names in one object the last counts
+    events.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    properties = F.try_variant_get(F.try_parse_json("extra_data"), "$", "map<string,variant>")
+    sent = owned_events(events.filter(F.col("entry_point").isNotNull()), keys.dropDuplicates(["key", "user_id"])).select(
+        "user_id", F.col("entry_point").alias("event_type"), "user_identifier",
+        F.explode(properties).alias("property", "sent")).filter(F.col("property") != "api_key")
+    kind, number = F.schema_of_variant("sent"), F.try_variant_get("sent", "$", "double")
+    value_type = (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+                  .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "number"))
+    typed = sent.withColumn("value_type", value_type).filter(F.col("value_type").isNotNull())
+    is_number = F.col("value_type") == "number"
+    return typed.select(
+        "user_id", "event_type", "property", "value_type", "user_identifier", F.when(is_number, number).alias("number"),
+        F.when(~is_number, F.try_variant_get("sent", "$", "string")).alias("value")) \
+        .groupBy("user_id", "event_type", "property", "value_type", "value").agg(
+            F.count(F.lit(1)).alias("events"), F.count_distinct("user_identifier").alias("unique_users"),
+            F.min("number").alias("number_min"), F.max("number").alias("number_max"), F.avg("number").alias("number_avg"))

@@ -89,3 +89,15 @@ def deduplicate_events(events: DataFrame) -> DataFrame:
     first = F.min(F.struct("received_at", "id")).alias("first")
     return events.groupBy(*same).agg(first, F.count(F.lit(1)).alias("copies")).select(
         *[F.col(f"first.{c}").alias(c) if c in ("id", "received_at") else F.col(c) for c in events.columns], "copies")
+
+
+def version_changes(events: DataFrame) -> DataFrame:
+    """Per key, how often users went from one package version to another, in order of event time."""
+    order = Window.partitionBy("api_key", "user_identifier").orderBy("event_timestamp", "received_at", "id")
+    moves = events.filter(F.col("user_identifier").isNotNull()).select(
+        "api_key", "user_identifier", "event_timestamp", F.lag("package_version").over(order).alias("from_version"),
+        F.col("package_version").alias("to_version"), F.row_number().over(order).alias("place"))
+    changed = (F.col("place") > 1) & ~F.col("from_version").eqNullSafe(F.col("to_version"))
+    return moves.filter(changed).groupBy("api_key", "from_version", "to_version").agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct("user_identifier").alias("users"),
+        F.max("event_timestamp").alias("last_change"))

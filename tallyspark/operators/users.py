@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.exprs import (
-    as_date, growth, in_days, in_instants, minor_version, pct, utc_date, utc_instant)
+    as_date, growth, in_days, in_instants, minor_version, pct, utc_date, utc_instant, week_start)
 from tallyspark.operators.scope import owned_events, owners
 from tallyspark.schema import USER_DIMENSIONS
 
@@ -186,3 +186,17 @@ def unique_users_by_python_version(events: DataFrame, keys: DataFrame, start_dat
     """Per (account, Python minor version): unique users, sessions, share of the summed user counts."""
     by_dim = unique_users_by_dimension(events, keys, start_date, end_date, "python_version")
     return _users_share(by_dim, "python_version")
+
+
+def user_cohorts_weekly(events: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per account and week of first use: how many of those users come back in each later week."""
+    weeks = _user_events(events, keys).filter(F.col("event_timestamp").isNotNull()).select(
+        "user_id", "user_identifier", week_start(utc_date("event_timestamp")).alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("user_id", "user_identifier"))
+    active = weeks.withColumn("cohort_week", first).groupBy(
+        "user_id", "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    # every user of a cohort is active in its first week
+    size = F.max("active_users").over(Window.partitionBy("user_id", "cohort_week"))
+    return active.select("user_id", "cohort_week", "weeks_since", size.alias("cohort_size"), "active_users",
+                         (F.col("active_users") * 100 / size).alias("retention_percent"))

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyspark.operators import ingest as ops
+from tallyspark.operators import ingest as ops, quota
 from tallyspark.sources import Tables
 
 
@@ -39,8 +38,19 @@ def quota_decisions(spark, table_dir) -> DataFrame:
     return _ingest(spark, table_dir)["quota"]
 
 
-def ingest_batch_report(spark, table_dir) -> DataFrame:
-    return _ingest(spark, table_dir)["report"]
+def _with_peaks(spark, table_dir) -> dict[str, DataFrame]:
+    t = Tables(spark, table_dir)
+    return ops.ingest(t.ingest_requests.unionByName(t.ingest_peaks), t.api_keys, t.accounts)
+
+
+def quota_usage_by_key(spark, table_dir) -> DataFrame:
+    out = _with_peaks(spark, table_dir)
+    plans = out["decided"].filter("pre_status IS NULL").select("api_key", "plan", "hourly_limit")
+    return quota.quota_usage_by_key(out["quota"], plans)
+
+
+def ingest_rejections_daily(spark, table_dir) -> DataFrame:
+    return ops.ingest_rejections_daily(_with_peaks(spark, table_dir)["quarantine"])
 
 
 def accepted_events(spark, table_dir) -> DataFrame:

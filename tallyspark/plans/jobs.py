@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tallyspark.operators import billing, entities, events as event_ops, ingest as ingest_ops, retention, rollups
-from tallyspark.schema import DEFAULT_AS_OF, DEFAULT_END_DATE, DEFAULT_START_DATE
+from tallyspark.operators import billing, entities, events as event_ops, ingest as ingest_ops, quota as quota_ops, retention, rollups
+from tallyspark.schema import DEFAULT_AS_OF, DEFAULT_END_DATE, DEFAULT_START_DATE, QUOTA_WINDOW_SECONDS
 from tallyspark.session import new_run_dir
 from tallyspark.sources import Tables
 
@@ -47,17 +47,23 @@ def run_ingest(spark: SparkSession, requests: DataFrame, keys: DataFrame, accoun
 
     Writes ``events`` (partitioned by event_date, appended without duplicates),
     ``reports`` (one row per request, appended once), ``quota`` decisions and
-    the quarantine tables ``rejected_requests`` and ``rejected_events``.
+    ``quarantine`` (all that was refused, with reasons). Quota windows that earlier
+    runs opened are continued, so runs should follow the order of arrival.
     """
-    paths = {n: os.path.join(out_dir, n) for n in
-             ["events", "reports", "quota", "rejected_requests", "rejected_events"]}
+    paths = {n: os.path.join(out_dir, n) for n in ["events", "reports", "quota", "quarantine"]}
     # Stage the per-request checks once; every output below reads the staged copy.
     staged = os.path.join(out_dir, "_staging", "checked_requests")
     req = ingest_ops.distinct_requests(requests)
     ingest_ops.checked_requests(req, keys, accounts).write.mode("overwrite").parquet(staged)
     checked = spark.read.parquet(staged)
+    arrived = checked.agg(F.min("received_at"), F.max("received_at")).first()
+    earlier = read_if_exists(spark, paths["quota"])
+    if earlier is not None:
+        since = F.lit(arrived[0]) - F.expr(f"INTERVAL {QUOTA_WINDOW_SECONDS} SECONDS")
+        earlier = quota_ops.latest_windows(earlier.filter((F.col("received_at") >= since)
+                                                & (F.col("received_at") < F.lit(arrived[0]))))
     quota = ingest_ops.decide_quota(checked.filter(F.col("pre_status").isNull()).select(
-        "request_id", "api_key", "received_at", "hourly_limit"))
+        "request_id", "api_key", "received_at", "hourly_limit"), state=earlier)
     quota_path = os.path.join(out_dir, "_staging", "quota")
     quota.write.mode("overwrite").parquet(quota_path)
     quota = spark.read.parquet(quota_path)
@@ -65,19 +71,38 @@ def run_ingest(spark: SparkSession, requests: DataFrame, keys: DataFrame, accoun
         .withColumn("status", ingest_ops.final_status())
     out = ingest_ops.finish_ingest(decided, req)
     out["quota"] = quota
-    for name, frame, key in [("reports", "report", ["request_id"]), ("quota", "quota", ["request_id"]),
-                             ("rejected_requests", "rejected_requests", ["request_id"]),
-                             ("rejected_events", "rejected_events", ["request_id", "event_index"])]:
-        _append_new(spark, out[frame], paths[name], key)
-    _append_new(spark, out["stored"], paths["events"], ["id"], partition_col="event_date")
+    for name in ["quota", "quarantine"]:
+        _append_new(spark, out[name], paths[name], ["request_id"], arrived=arrived)
+    _append_new(spark, out["stored"], paths["events"], ["id"], partition_col="event_date", arrived=arrived)
+    # last, as a request with a report counts as done
+    _append_new(spark, out["report"], paths["reports"], ["request_id"])
     return paths
 
 
+def ingest_missed(spark: SparkSession, requests: DataFrame, keys: DataFrame, accounts: DataFrame,
+                  out_dir: str) -> dict[str, str]:
+    """Ingest the landed requests that have no report in ``out_dir`` yet.
+
+    Continuous ingest forgets requests that land over an hour behind the newest one. Run this now
+    and then, while no stream writes to ``out_dir``.
+    """
+    reports = read_if_exists(spark, os.path.join(out_dir, "reports"))
+    if reports is not None:
+        requests = requests.join(reports.select("request_id"), "request_id", "left_anti")
+    return run_ingest(spark, requests, keys, accounts, out_dir)
+
+
 def _append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str],
-                partition_col: str | None = None) -> None:
-    """Append rows whose key is not in the table yet (idempotent re-runs)."""
+                partition_col: str | None = None, arrived: tuple | None = None) -> None:
+    """Append rows whose key is not in the table yet (idempotent re-runs).
+
+    ``arrived`` is the range of ``received_at`` in ``df``; copies share it, so only stored rows in
+    that range are read.
+    """
     existing = read_if_exists(spark, path)
     if existing is not None:
+        if arrived:
+            existing = existing.filter(F.col("received_at").between(*arrived))
         df = df.join(existing.select(*key), key, "left_anti")
     writer = df.write.mode("append")
     if partition_col:
@@ -93,6 +118,36 @@ def ingest_events(spark: SparkSession, table_dir: str, out_dir: str | None = Non
     return spark.read.parquet(paths["events"])
 
 
+def _all_requests(t: Tables) -> DataFrame:
+    return t.ingest_requests.unionByName(t.ingest_peaks)
+
+
+def ingest_batch_report(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ingest and return the report it wrote, one row per request."""
+    t = Tables(spark, table_dir)
+    paths = run_ingest(spark, t.ingest_requests, t.api_keys, t.accounts, out_dir or new_run_dir(spark, "ingest"))
+    return spark.read.parquet(paths["reports"])
+
+
+def ingest_quarantine(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ingest, traffic peaks included, and return what it refused, with reasons."""
+    t = Tables(spark, table_dir)
+    paths = run_ingest(spark, _all_requests(t), t.api_keys, t.accounts, out_dir or new_run_dir(spark, "ingest"))
+    return spark.read.parquet(paths["quarantine"]).drop("n_events")
+
+
+def quota_state(spark: SparkSession, table_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                out_dir: str | None = None) -> DataFrame:
+    """Save each key's quota window at ``as_of`` and what remains in it."""
+    t = Tables(spark, table_dir)
+    before = _all_requests(t).filter(F.col("received_at") < F.lit(as_of))
+    out = ingest_ops.ingest(before, t.api_keys, t.accounts)
+    path = os.path.join(out_dir or new_run_dir(spark, "quota"), "quota_state")
+    limits = out["decided"].filter("pre_status IS NULL").select("api_key", "hourly_limit")
+    quota_ops.quota_state(out["quota"], limits, as_of).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def deduplicate_events(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the events table without repeated uploads and return it."""
     path = os.path.join(out_dir or new_run_dir(spark, "deduplicate"), "events")
@@ -207,3 +262,19 @@ def run_welcome_selection(spark: SparkSession, table_dir: str, outbound_dir: str
     selection = entities.welcome_eligible_users(t.accounts, t.emails, as_of)
     selection.write.mode("overwrite").json(outbound_dir)
     return selection
+
+
+def subscription_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Merge the webhook log into the accounts table and return each account's subscription."""
+    accounts = run_subscription_sync(spark, table_dir, new_run_dir(spark, "subscriptions"))
+    return accounts.select("id", "subscription_tier", "subscription_status", "subscription_updated_at")
+
+
+def package_sync_metering(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write the metering records for the billing provider and return them."""
+    return run_package_sync(spark, table_dir, new_run_dir(spark, "metering"))
+
+
+def welcome_eligible_users(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hand the accounts due a welcome mail to the mail sender and return them."""
+    return run_welcome_selection(spark, table_dir, new_run_dir(spark, "welcome"))

@@ -456,3 +456,19 @@ def monthly_event_usage(spark, table_dir) -> DataFrame:
 def unchartable_event_types(spark, table_dir) -> DataFrame:
     t = _t(spark, table_dir)
     return custom_events.unchartable_event_types(t.analytics_events, t.api_keys)
+
+
+# ---------------------------------------------------------------- take-up of versions and features
+
+def user_cohorts_weekly(spark, table_dir) -> DataFrame:
+    t = _t(spark, table_dir)
+    return users.user_cohorts_weekly(t.analytics_events, t.api_keys)
+
+
+def version_changes(spark, table_dir) -> DataFrame:
+    return event_ops.version_changes(_t(spark, table_dir).analytics_events)
+
+
+def custom_property_values(spark, table_dir) -> DataFrame:
+    t = _t(spark, table_dir)
+    return custom_events.custom_property_values(t.analytics_events, t.api_keys)

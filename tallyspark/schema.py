@@ -53,7 +53,7 @@ BILLING_WEBHOOKS = _struct(
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "analytics_events": ANALYTICS_EVENTS,
-    "ingest_requests": INGEST_REQUESTS,
+    "ingest_requests": INGEST_REQUESTS, "ingest_peaks": INGEST_REQUESTS,
     "accounts": ACCOUNTS,
     "api_keys": API_KEYS,
     "badges": BADGES,
