@@ -57,14 +57,18 @@ def lookup(spark: SparkSession, terms: list[str]) -> Callable[[Column], Column]:
     return lambda word: F.array_contains(F.get(table, F.pmod(F.hash(word), F.lit(size))), word)
 
 
-def postings(docs: DataFrame, terms: list[str], before: int, after: int) -> DataFrame:
+def split_texts(docs: DataFrame) -> DataFrame:
+    """Words ``w`` of each document in order, as a saved table, so that each text is split only once."""
+    return saved(docs.select(F.col("doc_id").cast("long"), words(F.col("text")).alias("w")), "document-words")
+
+
+def postings(split: DataFrame, terms: list[str], before: int, after: int) -> DataFrame:
     """Index entries of some terms: ``doc_id``, ``term``, ``position`` and the words around it.
 
     ``around`` holds the words from ``before`` words in front of the position to ``after`` words behind it,
     and ``at`` the term's place in them, from 1.
     """
-    split = docs.select("doc_id", words(F.col("text")).alias("w"))
-    sought = lookup(docs.sparkSession, terms)
+    sought = lookup(split.sparkSession, terms)
     places = F.filter(F.sequence(F.lit(0), F.size("w")), lambda i: sought(F.get("w", i)))
     entries = F.transform(places, lambda i: F.struct(F.get("w", i).alias("term"), i.alias("position")))
     first = lambda e: F.greatest(e["position"] - before, F.lit(0))
@@ -74,7 +78,7 @@ def postings(docs: DataFrame, terms: list[str], before: int, after: int) -> Data
     return split.select("doc_id", F.explode(near).alias("e")).select("doc_id", "e.*")
 
 
-def rarest_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
+def rarest_terms(split: DataFrame, windows: DataFrame) -> DataFrame:
     """``windows`` with the ``term`` that is rarest in the documents and its ``offset``.
 
     Windows with a term that no document has are left out: they can't occur.
@@ -82,7 +86,7 @@ def rarest_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
     terms = windows.select(F.explode("window").alias("term")).distinct()
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    counts = (docs.select(F.explode(words(F.col("text"))).alias("term")).join(terms, "term")
+    counts = (split.select(F.explode("w").alias("term")).join(terms, "term")
               .groupBy("term").agg(F.count("*").alias("n")))
     placed = windows.select("*", F.posexplode("window").alias("offset", "term")).join(counts, "term", "left")
     window = Window.partitionBy("item_id", "window")
@@ -91,14 +95,14 @@ def rarest_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
             .where("place = 1 AND NOT missing").select("item_id", "window", "offset", "term"))
 
 
-def find_matches(docs: DataFrame, items: DataFrame, length: int = 13, slop: int = 2) -> DataFrame:
-    """Places where test windows of ``length`` words occur in the documents.
+def find_matches(split: DataFrame, items: DataFrame, length: int = 13, slop: int = 2) -> DataFrame:
+    """Places where test windows of ``length`` words occur in the documents, given by ``split_texts``.
 
     Returns ``doc_id``, ``item_id``, ``start`` (word, from 0), ``n_words`` and ``exact``. An exact match has
     the window's words in order. Any other match has all of them in some order around the rarest one, in
     ``slop`` words more than the window has. Null texts have no words. Repeated rows give repeated matches.
     """
-    sought = saved(rarest_terms(docs, test_windows(items, length)), "test-windows")
+    sought = saved(rarest_terms(split, test_windows(items, length)), "test-windows")
     # the terms that pass through the driver are words of the test set
     rare = sorted(r["term"] for r in sought.select("term").distinct().collect())
     reach = length - 1 + slop
@@ -108,7 +112,7 @@ def find_matches(docs: DataFrame, items: DataFrame, length: int = 13, slop: int
     nearby = F.exists(starts, lambda s: F.size(F.array_except("window", F.slice("around", s, size + slop))) == 0)
     found = None
     for i in range(0, max(len(rare), 1), TERMS_A_PASS):
-        entries = postings(docs, rare[i:i + TERMS_A_PASS] or [""], reach, reach).join(sought, "term")
+        entries = postings(split, rare[i:i + TERMS_A_PASS] or [""], reach, reach).join(sought, "term")
         part = entries.withColumn("exact", in_order).where(F.col("exact") | nearby).select(
             "doc_id", "item_id", (F.col("position") - F.col("offset")).alias("start"), size.alias("n_words"), "exact")
         found = part if found is None else found.union(part)
@@ -122,7 +126,8 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13, least_sha
     as sorted strings), ``near_items`` (those met by words in another order) and ``contaminated``: some word
     is hit and at least ``least_share`` of all words are. Rows with one ``doc_id`` share their matches.
     """
-    matches = find_matches(docs, items, length)
+    split = split_texts(docs)
+    matches = find_matches(split, items, length)
     name = F.col("item_id").cast("string")
     ranges = F.collect_set(F.when(F.col("exact"), F.struct("start", "n_words")))
     hits = matches.groupBy("doc_id").agg(
@@ -132,7 +137,7 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 13, least_sha
         "ranges", lambda r: F.sequence(r["start"], r["start"] + r["n_words"] - 1))))
     none = F.array().cast("array<string>")
     hits = hits.select(F.col("doc_id").alias("_of"), F.size(covered).cast("long").alias("hit"), "items", "near_items")
-    counted = docs.select(F.col("doc_id").cast("long"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    counted = split.select("doc_id", F.size("w").cast("long").alias("n_words"))
     n_hit = F.coalesce("hit", F.lit(0).cast("long"))
     return counted.join(hits, F.col("doc_id") == F.col("_of"), "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", none).alias("items"),

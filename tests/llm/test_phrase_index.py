@@ -47,7 +47,7 @@ def test_words_in_another_order_are_near_matches(spark):
     docs = spark.createDataFrame([(1, "so beta alpha gamma then delta epsilon it is"), (2, phrase),
                                   (3, "alpha beta gamma delta and so on until epsilon")], "doc_id long, text string")
     items = spark.createDataFrame([("q", phrase)], "item_id string, text string")
-    assert {(r.doc_id, r.exact) for r in pi.find_matches(docs, items, 13, slop=1).collect()} == {(1, False), (2, True)}
+    assert {(r.doc_id, r.exact) for r in pi.find_matches(pi.split_texts(docs), items, 13, slop=1).collect()} == {(1, False), (2, True)}
 
 
 def test_empty_tables(odd_docs, no_docs, items):
