@@ -9,6 +9,8 @@ a small share of all positions:
 2. Anchors that occur with different surroundings are extended to the full length. One place stands for each
    kind of surroundings. The places are sorted by what follows the anchor and, unit by unit, by what
    precedes it.
+3. The places of anchors that occur very often are too many to sort in one task. Their full-length runs are
+   hashed instead and counted by a distributed aggregation.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from tallyspark.llm.common import (RangeHash, _BYTE_CODES, blocks, id_and_text,
 
 _PLACE_BITS = np.uint64(28)
 _NONE = np.uint64(2**64 - 1)
+#: Anchors with more places than this are extended by hashes of their runs, not by sorting in one task.
+SORTED_PLACES = 1000
+#: Places whose runs are hashed at a time, which bounds a task's memory.
+_HASHED_PLACES = 512
 
 
 @dataclass(frozen=True)
@@ -122,6 +128,49 @@ def surroundings(docs: DataFrame, rule: Rule) -> DataFrame:
     return docs.mapInPandas(rows, "hash long, doc_id long, at int, before binary, behind binary")
 
 
+def runs_around(docs: DataFrame, rule: Rule) -> DataFrame:
+    """``docs`` (doc_id, text, places) as one row for each full-length run around each place.
+
+    ``run`` is the hash of the run and of ``reach``, the number of its units before the anchor at ``at``.
+    """
+    reaches = np.arange(rule.length - rule.anchor + 1)
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, waiting = [], 0
+            for doc, text, own in zip(batch["doc_id"], batch["text"], batch["places"]):
+                codes, _ = rule.codes([(text or "").encode()])
+                ranges, places = RangeHash(codes), np.asarray(own, dtype=np.int64)
+                for i in range(0, len(places), _HASHED_PLACES):
+                    at = np.repeat(places[i:i + _HASHED_PLACES], len(reaches))
+                    reach = np.tile(reaches, len(at) // len(reaches))
+                    inside = (at >= reach) & (at - reach + rule.length <= len(codes))
+                    at, reach = at[inside], reach[inside]
+                    runs = mix(ranges.of(at - reach, at - reach + rule.length) * np.uint64(3) + reach.astype(np.uint64))
+                    found.append((_signed(runs), np.full(len(at), doc), at.astype(np.int32), reach.astype(np.int32)))
+                    waiting += len(at)
+                    if waiting >= _HASHED_PLACES * len(reaches):
+                        yield pd.DataFrame(dict(zip(("run", "doc_id", "at", "reach"), map(np.concatenate, zip(*found)))))
+                        found, waiting = [], 0
+            if found:
+                yield pd.DataFrame(dict(zip(("run", "doc_id", "at", "reach"), map(np.concatenate, zip(*found)))))
+
+    return docs.mapInPandas(rows, "run long, doc_id long, at int, reach int")
+
+
+def repeated_runs(runs: DataFrame, rule: Rule) -> DataFrame:
+    """What ``extend`` returns, from the rows of ``runs_around``."""
+    place = F.struct("doc_id", "at")
+    again = (runs.groupBy("run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
+             .select(F.xxhash64("run").alias("_key"), "first"))
+    same = F.xxhash64("run") == F.col("_key")
+    if rule.keep_first:
+        same = same & (place != F.col("first"))
+    return runs.join(again, same).groupBy("doc_id", "at").agg(
+        F.max("reach").alias("last"), F.min("reach").alias("least")).select(
+        "doc_id", (F.col("at") - F.col("last")).alias("start"), (F.col("at") - F.col("least") + rule.length).alias("end"))
+
+
 def _common(groups: np.ndarray, sides: list[bytes], units: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort rows by group and side; rank of each row, and how many units each sorted row shares with the one before."""
     data = np.frombuffer(b"".join(s.ljust(units * width, b"\0") for s in sides), np.uint8).reshape(len(sides), -1)
@@ -170,31 +219,48 @@ def extend(rows: pd.DataFrame, rule: Rule) -> pd.DataFrame:
                          "end": at - first[found] + rule.length})
 
 
+def _kinds(rows: DataFrame) -> DataFrame:
+    """Each anchor's kinds of surroundings, with the number of places and the first of them."""
+    return rows.groupBy("hash", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
+
+
+def _with_open_places(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents with one place for each kind of surroundings, for anchors that have several: doc_id, text, places."""
+    kinds = _kinds(rows)
+    many = kinds.groupBy("hash").agg(F.count("*").alias("kinds")).where("kinds > 1").select(F.xxhash64("hash").alias("_key"))
+    places = (kinds.join(many, F.xxhash64("hash") == F.col("_key")).groupBy(F.col("first.doc_id").alias("_doc"))
+              .agg(F.collect_list("first.at").alias("places")))
+    return docs.join(places, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "places")
+
+
 def repeated_spans(docs: DataFrame, rule: Rule) -> DataFrame:
     """Spans of units that lie in repeated runs: ``doc_id``, ``spans`` (start, end), for documents that have any.
 
     ``docs`` has ``doc_id`` and ``text``. Rows without an id get no spans.
+
+    Counts are joined to their rows by xxhash64 of the key, which is one to one for a long. Such a join has a
+    shuffle of its own, apart from that of the counts, so that Spark can split the rows of a very common key.
     """
     found = anchor_rows(docs, rule)
-    again = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    rows = saved(found.join(again, "hash", "left_semi"), "anchors")
+    again = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select(
+        F.xxhash64("hash").alias("_key"), (F.col("n") > SORTED_PLACES).alias("often"))
+    rows = saved(found.join(again, F.xxhash64("hash") == F.col("_key")).drop("_key"), "anchors")
     kind = F.xxhash64("hash", "around").alias("kind")
-    kinds = rows.groupBy("hash", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
-    copied = kinds.where("n > 1").select(F.xxhash64("hash", "around").alias("_kind"), "first")
+    copied = _kinds(rows).where("n > 1").select(F.xxhash64("hash", "around").alias("_kind"), "first")
     same = F.col("kind") == F.col("_kind")
     if rule.keep_first:
         same = same & (F.struct("doc_id", "at") != F.col("first"))
     settled = rows.select(kind, "doc_id", "at").join(copied, same).select(
         "doc_id", F.greatest(F.col("at") - (rule.length - rule.anchor), F.lit(0)).alias("start"),
         (F.col("at") + rule.length).alias("end"))
-    many = kinds.groupBy("hash").agg(F.count("*").alias("kinds")).where("kinds > 1").select(F.col("hash").alias("_hash"))
-    open_places = (kinds.join(many, F.col("hash") == F.col("_hash")).groupBy(F.col("first.doc_id").alias("_doc"))
-                   .agg(F.collect_list("first.at").alias("places")))
-    sides = surroundings(docs.join(open_places, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "places"), rule)
+    sides = surroundings(_with_open_places(docs, rows.where("NOT often")), rule)
     groups = 4 * shuffle_width(docs.sparkSession)
-    extended = sides.groupBy(F.pmod("hash", F.lit(groups)).alias("group")).applyInPandas(
-        lambda pdf: extend(pdf, rule), "doc_id long, start int, end int")
-    return settled.union(extended).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = settled.union(sides.groupBy(F.pmod("hash", F.lit(groups)).alias("group")).applyInPandas(
+        lambda pdf: extend(pdf, rule), "doc_id long, start int, end int"))
+    often = rows.where("often")
+    if not often.isEmpty():
+        spans = spans.union(repeated_runs(saved(runs_around(_with_open_places(docs, often), rule), "runs"), rule))
+    return spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def removed(n: int, spans: list) -> np.ndarray:

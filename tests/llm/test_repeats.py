@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from tallyspark.llm import repeats
 from tallyspark.llm.repeats import Rule, without_repeats
 from tests.llm.conftest import odd_texts, prose
 
@@ -54,3 +55,23 @@ def test_equals_a_table_of_all_runs(spark, odd_docs, rule):
 
 def test_empty_table(no_docs):
     assert without_repeats(no_docs, Rule("word", 20, True)).count() == 0
+
+
+@pytest.mark.parametrize("rule", [Rule("word", 20, True), Rule("byte", 100, False)])
+def test_common_passage_in_other_text_each_time(spark, monkeypatch, rule):
+    """No task may hold all places of a passage that stands in most documents."""
+    extend = repeats.extend
+
+    def extend_few(rows, rule):
+        assert rows.groupby("hash").size().max() <= 1000
+        return extend(rows, rule)
+
+    monkeypatch.setattr(repeats, "extend", extend_few)
+    passage = prose(70, 26).split()
+    texts = {i: " ".join([prose(2000 + i, 3 + i % 20), *passage[i % 3:(13, 22, 26)[i % 7 % 3]], prose(9000 + i, i % 25)])
+             for i in range(2500)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = brute({d: t.encode() for d, t in texts.items()}, rule)
+    got = {r.doc_id: (r.n, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs, rule).collect()}
+    assert sum(w[1] > 0 for w in want.values()) > 1000
+    assert got == want
