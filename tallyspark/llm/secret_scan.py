@@ -26,8 +26,11 @@ HEX = r"[0-9a-f]{24,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 LEAST_CHARS = 20
 RUN = r"[A-Za-z0-9+/_=-]{%d,}"
-#: Letters and underscores of the identifiers and words to learn from.
+#: Characters of the identifiers, paths and words to learn from.
 LEAST_LETTERS = 12
+#: Part of each row of the models that is dealt evenly to all characters. A fixed count instead would weigh less
+#: the larger the corpus is, and steps that were never seen would decide more and more.
+EVEN_SHARE = 0.03
 #: Mean log-likelihood ratio a step (in nats) from which a string counts as random.
 MARGIN = 0.7
 
@@ -63,15 +66,22 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     """Training strings (``string``, ``random``) from all documents.
 
     Random ones are the values the fixed patterns find, and one made-up key a document: the base-64 form
-    of a digest of its id. Ordinary ones are the runs of 12 or more letters and
-    underscores.
+    of a digest of its id. Ordinary ones are words, identifiers, slugs and paths of 12 or more characters.
+    Their numbers stand alone or end a word; keys mostly have a letter right after a digit. One path a document
+    is made up from its first words and a date, so that corpora without paths or numbers teach them too.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     digest = F.base64(F.unhex(F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)))
     keys = F.concat(F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)),
                     F.regexp_extract_all(text, F.lit(HEX), F.lit(0)), F.array(digest))
     # not regexp_extract_all, which copies the text for every match
-    words = F.filter(F.split(text, "[^A-Za-z_]+"), lambda w: F.length(w) >= LEAST_LETTERS)
+    words = F.filter(F.split(text, "[^A-Za-z0-9+/_-]+"), lambda w: (F.length(w) >= LEAST_LETTERS)
+                     & w.rlike("[A-Za-z]") & ~w.rlike(f"[0-9][A-Za-z]|{ACCESS}|{HEX}"))
+    own = F.split(F.substring(text, 1, 400), "[^A-Za-z]+")
+    day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(F.xxhash64("doc_id"), F.lit(15000)).cast("int"))
+    path = F.concat_ws("/", F.concat_ws("/", F.slice(own, 1, 3)), F.date_format(day, "yyyy/MM/dd"),
+                       F.concat_ws("-", F.slice(own, 4, 3)), F.concat_ws("_", F.slice(own, 7, 3)))
+    words = F.concat(words, F.array(path))
     both = F.concat(F.transform(keys, lambda k: F.struct(k.alias("string"), F.lit(True).alias("random"))),
                     F.transform(words, lambda w: F.struct(w.alias("string"), F.lit(False).alias("random"))))
     return docs.select(F.explode(both).alias("s")).select("s.string", "s.random")
@@ -90,8 +100,8 @@ def train(labelled: DataFrame) -> list[float]:
     for a in ALPHABET:
         totals = {label: sum(counts.get((label, a + b), 0) for b in ALPHABET) for label in (True, False)}
         for b in ALPHABET:
-            p, q = ((counts.get((label, a + b), 0) + 0.5) / (totals[label] + 0.5 * len(ALPHABET))
-                    for label in (True, False))
+            p, q = ((1 - EVEN_SHARE) * counts.get((label, a + b), 0) / totals[label] + EVEN_SHARE / len(ALPHABET)
+                    if totals[label] else 1 / len(ALPHABET) for label in (True, False))
             table.append(math.log(p / q))
     return table
 
