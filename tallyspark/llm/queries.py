@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import (bin_completion, byte_network, hash_tree, minhash_forest, phrase_index, repeats,
-                            secret_scan)
+from tallyspark.llm import (bin_completion, byte_network, collocations, hash_tree, minhash_forest, phrase_index,
+                            repeats, secret_scan, shingle_join)
 from tallyspark.llm.common import read_table
 
 
@@ -67,3 +67,13 @@ def repeated_bytes_removed(spark: SparkSession, table_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Class of every document whose sets of three-word shingles are linked by a similarity of 85 % or more."""
     return minhash_forest.near_duplicates(read_table(spark, table_dir, "documents"), words=3, threshold=0.85)
+
+
+def phrase_collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return collocations.collocations(read_table(spark, table_dir, "documents"))
+
+
+def similar_document_classes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Class of every document whose sets of five-word shingles are linked by a similarity of 80 % or more."""
+    return shingle_join.similar_documents(read_table(spark, table_dir, "documents"))
