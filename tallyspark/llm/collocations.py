@@ -26,7 +26,7 @@ LEAST = 30
 #: A phrase goes if a longer one holds at least this percentage of its occurrences.
 ABSORBED = 80
 #: Entries a trie holds before it gives subtrees away, and entries of a table before it bursts.
-TRIE_ENTRIES, TABLE_ENTRIES = 2_000_000, 1 << 15
+TRIE_ENTRIES, TABLE_ENTRIES = 1_000_000, 1 << 15
 #: Branches of a node, and size of the bit table of frequent phrases (8 MB).
 BRANCHES, FILTER_BITS = 64, 1 << 26
 #: Distinct words a task holds before it passes their counts on.

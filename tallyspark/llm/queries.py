@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (bin_completion, byte_network, collocations, hash_tree, minhash_forest, phrase_index,
-                            repeats, secret_scan, shingle_join)
+                            repeats, secret_scan, shingle_join, token_alignment)
 from tallyspark.llm.common import read_table
 
 
@@ -77,3 +77,8 @@ def phrase_collocations(spark: SparkSession, table_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Class of every document whose sets of five-word shingles are linked by a similarity of 80 % or more."""
     return shingle_join.similar_documents(read_table(spark, table_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return token_alignment.alignments(read_table(spark, table_dir, "documents"), token_alignment.read_tokenizers())
