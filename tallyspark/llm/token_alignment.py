@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,12 +27,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import id_and_text, saved
+from tallyspark.llm.common import blocks, id_and_text, saved
 
 #: Bytes of a text that are tokenised and joined as one fragment, and fragments joined at a time.
 RANGE_BYTES, FANIN = 1 << 16, 8
-#: Parts of texts a task remembers, and how long they may be.
-KEPT_PARTS, PART_CHARS = 250_000, 64
+#: Parts of texts that a worker process remembers.
+KEPT_PARTS = 500_000
 
 _between = re.compile(r"(?<=\S) (?=\S)")
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -138,26 +139,25 @@ class Tokenizers:
         return Tokens(a, (np.cumsum([len(t) for t in a_bytes]) + start).tolist(),
                       b, (np.cumsum([len(t) for t in b_bytes]) + start).tolist())
 
-    def part(self, text: str) -> tuple | None:
-        """Text, link codes and counts of the groups of one part."""
-        tokens = self.tokens(text)
-        if tokens is None:
-            return None
-        own = grouped(tokens)
-        return own.text, np.array(own.codes, dtype=np.int64), own.n, own.n_a, own.n_b
-
-    def parts(self, text: str) -> list[tuple | None]:
-        if len(self.known) > KEPT_PARTS:
-            self.known.clear()
-        out = []
-        for part in _between.split(text):
-            found = self.known.get(part, 0)
-            if found == 0:
-                found = self.part(part)
-                if len(part) <= PART_CHARS:
-                    self.known[part] = found
-            out.append(found)
-        return out
+    def _learn(self, parts: list[str]) -> None:
+        """Remember text, link codes and counts of the groups of some parts; None if bytes are not given back."""
+        for part, b in zip(parts, self.b.encode(parts, num_threads=1)):
+            a, want = self.a.encode_ordinary(" " + part), b" " + part.encode()
+            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+            self.known[part] = None
+            if b"".join(a_bytes) == want == b"".join(b_bytes):
+                own = grouped(Tokens(a, list(accumulate(map(len, a_bytes))), b, list(accumulate(map(len, b_bytes)))))
+                self.known[part] = own.text, np.array(own.codes, dtype=np.int64), own.n, own.n_a, own.n_b
+
+    def parts(self, texts: list[str]) -> Iterator[list[tuple | None]]:
+        """What is known of the parts of each text."""
+        split = [_between.split(t) for t in texts]
+        new = {p for parts in split for p in parts if p not in self.known}
+        if len(self.known) + len(new) > KEPT_PARTS:  # what these texts use is likely to be met again
+            self.known = {p: self.known[p] for parts in split for p in parts if p in self.known}
+        self._learn(list(new))
+        known = self.known
+        return ([known[p] for p in parts] for parts in split)
 
 
 _loaded: dict[str, Tokenizers] = {}
@@ -207,18 +207,17 @@ def _short_texts(docs: DataFrame, files) -> DataFrame:
         from tallyspark.llm import token_alignment as here  # the module itself, so that tasks share its tokenizers
         tokenizers, numbers = here.loaded(*files.value), _row_numbers()
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"]):
-                parts = tokenizers.parts(text) if text else [None]
-                if None in parts:
-                    out.append(_result(next(numbers), doc_id, "", np.empty(0, np.int64), 0, 0, 0))
-                    continue
-                texts, codes, n, n_a, n_b = zip(*parts)
-                out.append(_result(next(numbers), doc_id, ";".join(texts), np.concatenate(codes), sum(n), sum(n_a), sum(n_b)))
-                if len(out) == 1000:
-                    yield _frame(out, _RESULT)
-                    out = []
-            yield _frame(out, _RESULT)
+            ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None).tolist()
+            texts = [t or "" for t in batch["text"]]
+            for i, j in blocks(np.array([len(t) for t in texts])):
+                out = []
+                for doc_id, text, parts in zip(ids[i:j], texts[i:j], tokenizers.parts(texts[i:j])):
+                    if not text or any(p is None for p in parts):
+                        out.append(_result(next(numbers), doc_id, "", np.empty(0, np.int64), 0, 0, 0))
+                    else:
+                        groups, codes, *n = zip(*parts)
+                        out.append(_result(next(numbers), doc_id, ";".join(groups), np.concatenate(codes), *map(sum, n)))
+                yield _frame(out, _RESULT)
 
     return docs.mapInPandas(rows, _RESULT)
 
