@@ -126,7 +126,9 @@ def package_overview(events: DataFrame, keys: DataFrame, as_of: datetime) -> Dat
     choice = choice.select(
         "user_id",
         F.when((F.col("n30") == 0) & (F.col("n_all") > 0), F.lit(s90)).otherwise(F.lit(s30)).alias("range_start"))
-    scoped = ev.join(choice, "user_id").filter(utc_date("event_timestamp") >= F.col("range_start"))
+    # the longer range is known beforehand, so its start reaches the scan
+    recent = owned_events(events.filter(F.col("event_timestamp") >= F.lit(utc_instant(s90))), keys, with_key=True)
+    scoped = recent.join(choice, "user_id").filter(utc_date("event_timestamp") >= F.col("range_start"))
     in_rng = F.col("event_timestamp") < F.lit(end_excl)
     # pre-aggregate to one row per distinct combination, then count distincts over it
     pre = scoped.groupBy(

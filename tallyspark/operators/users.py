@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.exprs import (
@@ -56,64 +56,37 @@ def unique_users_overview(events: DataFrame, keys: DataFrame, as_of: datetime) -
         growth(z["mau"], z["mau_prev"]).alias("mau_growth"))
 
 
-def _trailing_coverage(user_days: DataFrame, days: int) -> DataFrame:
-    """Per (account, day): users active on some day of [day - days + 1, day].
-
-    Each user's active days are turned into coverage intervals [a, a + days - 1],
-    touching intervals are merged per user (gaps and islands), and each merged
-    interval contributes +1 at its start and -1 after its end; a running sum per
-    account over the day deltas gives the count. Work is linear in user-days,
-    with no fan-out by the window length and no distinct over a fan-out.
-    """
-    w_user = Window.partitionBy("user_id", "user_identifier").orderBy("day")
-    islands = user_days.select(
-        "user_id", "user_identifier", "day",
-        F.when(F.date_add(F.lag("day").over(w_user), days) >= F.col("day"), 0).otherwise(1).alias("new_island"))
-    islands = islands.withColumn(
-        "island", F.sum("new_island").over(w_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    spans = islands.groupBy("user_id", "user_identifier", "island").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    deltas = spans.select("user_id", F.col("first_day").alias("day"), F.lit(1).alias("delta")).unionByName(
-        spans.select("user_id", F.date_add("last_day", days).alias("day"), F.lit(-1).alias("delta")))
-    per_day = deltas.groupBy("user_id", "day").agg(F.sum("delta").alias("delta"))
-    w_owner = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_day.select("user_id", "day", F.sum("delta").over(w_owner).alias("covered"))
-
-
-def _as_of_day(counts: DataFrame, days: DataFrame, name: str) -> DataFrame:
-    """Value of the running coverage at each requested day (latest change on or before it)."""
-    probe = days.select("user_id", "day", F.lit(None).cast("bigint").alias("covered"), F.lit(1).alias("is_probe"))
-    both = counts.select("user_id", "day", "covered", F.lit(0).alias("is_probe")).unionByName(probe)
-    w = Window.partitionBy("user_id").orderBy("day", "is_probe").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    filled = both.select("user_id", "day", "is_probe",
-                         F.last("covered", ignorenulls=True).over(w).alias(name))
-    return filled.filter(F.col("is_probe") == 1).select("user_id", F.col("day").alias("date"),
-                                                        F.coalesce(F.col(name), F.lit(0)).alias(name))
+#: Days of the series that one 64-bit mask answers for: each needs the 29 days before it too.
+MASK_DAYS = 34
 
 
 def active_users_timeseries(events: DataFrame, keys: DataFrame, start_date: date, end_date: date) -> DataFrame:
-    """Per (account, day with users): DAU, trailing 7/30-day users, new and returning users."""
+    """Per (account, day with users): DAU, trailing 7/30-day users, new and returning users.
+
+    One pass over the events leaves a row per user with the first day and a bit for each active day, in masks
+    of 63 days that overlap by 29. A trailing count is then a test of the 7 or 30 bits up to a day.
+    """
     start_date, end_date = as_date(start_date), as_date(end_date)
-    ev = _user_events(events, keys)
-    user_days = ev.filter(in_days("event_timestamp", start_date - timedelta(days=29), end_date)) \
-        .select("user_id", "user_identifier", utc_date("event_timestamp").alias("day")).distinct()
-    in_range = F.col("day").between(F.lit(start_date), F.lit(end_date))
-    dau = user_days.filter(in_range).groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("dau"))
-    days = dau.select("user_id", "day")
-    wau = _as_of_day(_trailing_coverage(user_days, 7), days, "wau")
-    mau = _as_of_day(_trailing_coverage(user_days, 30), days, "mau")
-    first_days = ev.groupBy("user_id", "user_identifier").agg(
-        utc_date(F.min("event_timestamp")).alias("date"))
-    new = first_days.filter(F.col("date").between(F.lit(start_date), F.lit(end_date))) \
-        .groupBy("user_id", "date").agg(F.count(F.lit(1)).alias("new_users"))
-    out = dau.withColumnRenamed("day", "date").join(wau, ["user_id", "date"], "left") \
-        .join(mau, ["user_id", "date"], "left").join(new, ["user_id", "date"], "left")
-    nu = F.coalesce(F.col("new_users"), F.lit(0)).cast("bigint")
-    return out.select(
-        "user_id", "date", F.col("dau").cast("bigint").alias("dau"),
-        F.col("wau").cast("bigint").alias("wau"), F.col("mau").cast("bigint").alias("mau"),
-        nu.alias("new_users"), F.greatest(F.lit(0).cast("bigint"), F.col("dau") - nu).alias("returning_users"))
+    days = (end_date - start_date).days + 1
+    day = F.date_diff(utc_date("event_timestamp"), F.lit(start_date))
+    masks = [F.struct(F.lit(first).alias("first"), F.expr(f"bit_or(if(day BETWEEN {first - 29} AND {first + MASK_DAYS - 1}, "
+                                                          f"shiftleft(1L, day - {first - 29}), 0L))").alias("bits"))
+             for first in range(0, max(days, 1), MASK_DAYS)]
+    per_user = _user_events(events, keys).withColumn("day", day).groupBy("user_id", "user_identifier").agg(
+        F.min("day").alias("first_day"), F.array(*masks).alias("masks"))
+    active = per_user.select("user_id", "first_day", F.explode("masks").alias("mask")).where("mask.bits != 0").select(
+        "user_id", "first_day", "mask.*", F.explode(F.sequence(F.lit(0), F.lit(MASK_DAYS - 1))).alias("at"))
+
+    def within(trailing: int) -> Column:
+        """Users with an active day among the last ``trailing`` ones."""
+        return F.count_if(F.expr(f"shiftrightunsigned(bits, at + {30 - trailing}) & {(1 << trailing) - 1}L != 0"))
+
+    counts = active.groupBy("user_id", (F.col("first") + F.col("at")).alias("day")).agg(
+        within(1).alias("dau"), within(7).alias("wau"), within(30).alias("mau"),
+        F.count_if(F.col("first_day") == F.col("first") + F.col("at")).alias("new_users"))
+    return counts.where((F.col("dau") > 0) & (F.col("day") < days)).select(
+        "user_id", F.date_add(F.lit(start_date), F.col("day")).alias("date"), "dau", "wau", "mau", "new_users",
+        F.greatest(F.lit(0).cast("bigint"), F.col("dau") - F.col("new_users")).alias("returning_users"))
 
 
 def user_retention(events: DataFrame, keys: DataFrame, start_date: date, end_date: date) -> DataFrame:

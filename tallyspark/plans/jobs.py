@@ -6,13 +6,13 @@ the session's shared work folder) and is safe to re-run:
     from request id and position, so a re-run produces the same ids);
   * the retention purge rewrites only the event_date partitions holding
     expired rows (dynamic partition overwrite from a staged copy);
-  * rollup refreshes replace whole dates, recomputed from the events.
+  * rollup refreshes replace the dates of newly arrived events, recomputed from all of theirs.
 """
 
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,13 +192,24 @@ def run_retention_cleanup(spark: SparkSession, events_path: str, keys: DataFrame
 
 # ---------------------------------------------------------------- rollups
 
-def refresh_rollup(spark: SparkSession, events: DataFrame, rollup_path: str,
-                   received_after: datetime | None = None, dimension: str | None = None) -> DataFrame:
-    """Recompute the dates touched by rows received after ``received_after`` and replace them."""
-    dates = rollups.touched_dates(events, received_after)
-    fresh = (rollups.daily_package_rollup(events, dates) if dimension is None
-             else rollups.dimension_daily_rollup(events, dimension, dates))
-    _dynamic_overwrite(fresh, rollup_path, "date")
+def refresh_rollup(spark: SparkSession, events: DataFrame, rollup_path: str, dimension: str | None = None) -> DataFrame:
+    """Replace the dates touched by rows that arrived since the last refresh.
+
+    The table keeps a mark beside its partitions: the arrival time up to which events are in it. It is written
+    after the dates, so a refresh that fails half-way is repeated by the next one.
+    """
+    marks = os.path.join(rollup_path, "_refreshed")
+    saved = read_if_exists(spark, marks)
+    done = None if saved is None else saved.agg(F.max("received_until")).first()[0].astimezone(timezone.utc)
+    until = events.agg(F.max("received_at")).first()[0]
+    until = until and until.astimezone(timezone.utc)
+    if until is None or done is None or until > done:
+        dates = rollups.touched_dates(events, done)
+        fresh = (rollups.daily_package_rollup(events, dates) if dimension is None
+                 else rollups.dimension_daily_rollup(events, dimension, dates))
+        _dynamic_overwrite(fresh, rollup_path, "date")
+        if until is not None:
+            spark.createDataFrame([(until,)], "received_until timestamp").write.mode("append").parquet(marks)
     return spark.read.parquet(rollup_path)
 
 

@@ -59,17 +59,29 @@ def test_retention_purge_keeps_the_rest_and_reruns_cleanly(spark, sf001):
     assert sorted(r["total_deleted"] for r in report.collect()) == [0, expired]
 
 
-def test_rollup_refresh_equals_full_recomputation(spark, sf001):
+def _files(path: str) -> dict[str, set[str]]:
+    """Data files by date partition: a date that is computed again gets new ones."""
+    return {d: {f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")}
+            for d in os.listdir(path) if d.startswith("date=")}
+
+
+def test_rollup_refresh_computes_only_dates_of_new_rows(spark, sf001):
     events = Tables(spark, sf001).analytics_events
     cut = datetime(2025, 5, 15, tzinfo=timezone.utc)
     path = os.path.join(tempfile.mkdtemp(prefix="rollup-"), "daily")
-    jobs.refresh_rollup(spark, events.filter(F.col("received_at") <= F.lit(cut)), path)
-    refreshed = jobs.refresh_rollup(spark, events, path, received_after=cut)
-    full = rollups.daily_package_rollup(events)
     cols = ["api_key", "package_name", "date", "total_events", "unique_sessions", "unique_users"]
-    assert _rows(refreshed, cols) == _rows(full, cols)
-    again = jobs.refresh_rollup(spark, events, path, received_after=cut)
-    assert _rows(again, cols) == _rows(full, cols)
+    jobs.refresh_rollup(spark, events.filter(F.col("received_at") <= F.lit(cut)), path)
+    before = _files(path)
+    refreshed = jobs.refresh_rollup(spark, events, path)
+    assert _rows(refreshed, cols) == _rows(rollups.daily_package_rollup(events), cols)
+    late = events.filter(F.col("received_at") > F.lit(cut))
+    touched = {f"date={r['d']}" for r in late.select(utc_date("event_timestamp").alias("d")).distinct().collect()}
+    after = _files(path)
+    assert {d for d in after if after[d] != before.get(d)} == touched
+    assert touched != set(after)
+    again = jobs.refresh_rollup(spark, events, path)
+    assert _files(path) == after
+    assert _rows(again, cols) == _rows(refreshed, cols)
 
 
 def test_dimension_rollup_sums_to_daily_events(spark, sf001):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from tallyspark.schema import (
     KNOWN_OS_TYPES, MAX_BATCH_EVENTS, REQUIRED_WIRE_FIELDS, WIRE_FIELDS, WIRE_INT_FIELDS, WIRE_LENGTHS)
@@ -42,10 +42,21 @@ def is_uuid(s) -> bool:
     return isinstance(s, str) and re.fullmatch(r"[0-9a-fA-F]{32}", uuid_hex(s)) is not None
 
 
-def parse_ts(s):
-    if not isinstance(s, str) or not ISO.match(s):
+def parse_ts(v):
+    """The instant of an ISO-8601 date-time or date, or of Unix seconds (milliseconds beyond 2e10)."""
+    if isinstance(v, bool) or not isinstance(v, (str, int, float)):
         return None
-    t = s.replace(" ", "T").replace("z", "Z").replace("t", "T")
+    if not isinstance(v, str) or re.fullmatch(r"[+-]?\d+(\.\d*)?", v, re.ASCII):
+        seconds = float(v) / (1000 if abs(float(v)) > 2e10 else 1)
+        try:
+            return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=seconds)
+        except OverflowError:
+            return None
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}", v, re.ASCII):
+        v += "T00:00:00Z"
+    if not ISO.match(v):
+        return None
+    t = v.replace(" ", "T").replace("z", "Z").replace("t", "T")
     if t.endswith("Z"):
         t = t[:-1] + "+00:00"
     try:
@@ -86,11 +97,11 @@ def validation_reasons(e) -> list[str]:
         if not (d == int(d) and lo <= d <= hi):
             out.add("bad_int")
     pv = s["python_version"]
-    if pv is not None and not re.fullmatch(r"[0-9]+(\.[0-9]+)+", pv):
+    if pv is not None and not (pv.count(".") >= 1 and all(part.isdigit() for part in pv.split("."))):
         out.add("bad_python_version")
     if s["session_id"] is not None and not is_uuid(s["session_id"]):
         out.add("bad_session_id")
-    if s["event_timestamp"] is not None and parse_ts(s["event_timestamp"]) is None:
+    if s["event_timestamp"] is not None and parse_ts(e["event_timestamp"]) is None:
         out.add("bad_timestamp")
     return sorted(out)
 
