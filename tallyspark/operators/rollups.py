@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.exprs import as_date, minor_version, utc_date, utc_instant
@@ -72,3 +72,32 @@ def approx_unique_users_by_package(events: DataFrame, lg_k: int = 14) -> DataFra
     """Estimated distinct non-null users per package name over all keys and time."""
     agg = events.groupBy("package_name").agg(F.hll_sketch_agg("user_identifier", lg_k).alias("s"))
     return agg.select("package_name", F.hll_sketch_estimate("s").alias("approx_unique_users"))
+
+
+def daily_user_summaries(events: DataFrame, dates: DataFrame | None = None, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per (api_key, date): a theta sketch of the non-null user identifiers.
+
+    Unlike HyperLogLog, theta sketches can be intersected. Up to 2^lg_k users all counts are exact.
+    """
+    ev = events.filter(F.col("user_identifier").isNotNull()).withColumn("date", utc_date("event_timestamp"))
+    if dates is not None:
+        ev = ev.join(dates, "date", "left_semi")
+    # a sketch takes no empty texts, but their hashes
+    return ev.groupBy("api_key", "date").agg(F.theta_sketch_agg(F.xxhash64("user_identifier"), lg_k).alias("users"))
+
+
+def returning_users_between(summaries: DataFrame, keys: DataFrame, first: tuple[date, date], second: tuple[date, date],
+                            lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per owner: users of each of two periods (first and last UTC day) and those of both, from daily summaries."""
+    in_first, in_second = (F.col("date").between(*(F.lit(as_date(d)) for d in period)) for period in (first, second))
+    owned = summaries.filter(in_first | in_second).join(keys.select(F.col("key").alias("api_key"), "user_id"), "api_key")
+
+    def users(during: Column) -> Column:
+        return F.theta_union_agg(F.when(during, F.col("users")), lg_k)
+
+    merged = owned.groupBy("user_id").agg(users(in_first).alias("a"), users(in_second).alias("b"))
+    counts = merged.select("user_id", F.theta_sketch_estimate("a").alias("first_users"),
+                           F.theta_sketch_estimate("b").alias("second_users"),
+                           F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("returning_users"))
+    return keys.select("user_id").distinct().join(counts, "user_id", "left").select(
+        "user_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts.columns[1:]])

@@ -173,3 +173,23 @@ def user_cohorts_weekly(events: DataFrame, keys: DataFrame) -> DataFrame:
     size = F.max("active_users").over(Window.partitionBy("user_id", "cohort_week"))
     return active.select("user_id", "cohort_week", "weeks_since", size.alias("cohort_size"), "active_users",
                          (F.col("active_users") * 100 / size).alias("retention_percent"))
+
+
+def python_support_impact(events: DataFrame, start_date: date, end_date: date) -> DataFrame:
+    """Per key and Python version: users whose latest event has it, and those on it or an older one.
+
+    Versions are compared by number however many digits they have: shorter numbers are smaller.
+    """
+    number = lambda i: F.regexp_replace(F.regexp_extract("python_version", r"^([0-9]+)\.([0-9]+)", i), "^0+(?=.)", "")
+    version = F.struct(F.length(number(1)).alias("l1"), number(1).alias("major"),
+                       F.length(number(2)).alias("l2"), number(2).alias("minor"))
+    ev = events.filter(in_days("event_timestamp", start_date, end_date) & F.col("user_identifier").isNotNull()
+                       & F.col("python_version").rlike(r"^[0-9]+\.[0-9]"))
+    latest = ev.groupBy("api_key", "user_identifier").agg(
+        F.max(F.struct("event_timestamp", version.alias("version"))).alias("latest"))
+    users = latest.groupBy("api_key", F.col("latest.version").alias("version")).agg(F.count(F.lit(1)).alias("users"))
+    by_key = Window.partitionBy("api_key")
+    up_to = by_key.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    behind = F.sum("users").over(up_to)
+    return users.select("api_key", F.concat_ws(".", "version.major", "version.minor").alias("python_version"), "users",
+                        behind.alias("users_left_behind"), (behind * 100 / F.sum("users").over(by_key)).alias("percent_left_behind"))

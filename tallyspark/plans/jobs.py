@@ -12,6 +12,7 @@ the session's shared work folder) and is safe to re-run:
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -192,25 +193,31 @@ def run_retention_cleanup(spark: SparkSession, events_path: str, keys: DataFrame
 
 # ---------------------------------------------------------------- rollups
 
-def refresh_rollup(spark: SparkSession, events: DataFrame, rollup_path: str, dimension: str | None = None) -> DataFrame:
-    """Replace the dates touched by rows that arrived since the last refresh.
+def refresh_dates(spark: SparkSession, events: DataFrame, path: str,
+                  daily: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Replace the dates touched by rows that arrived since the last refresh with ``daily(events, dates)``.
 
     The table keeps a mark beside its partitions: the arrival time up to which events are in it. It is written
     after the dates, so a refresh that fails half-way is repeated by the next one.
     """
-    marks = os.path.join(rollup_path, "_refreshed")
+    marks = os.path.join(path, "_refreshed")
     saved = read_if_exists(spark, marks)
     done = None if saved is None else saved.agg(F.max("received_until")).first()[0].astimezone(timezone.utc)
     until = events.agg(F.max("received_at")).first()[0]
     until = until and until.astimezone(timezone.utc)
     if until is None or done is None or until > done:
-        dates = rollups.touched_dates(events, done)
-        fresh = (rollups.daily_package_rollup(events, dates) if dimension is None
-                 else rollups.dimension_daily_rollup(events, dimension, dates))
-        _dynamic_overwrite(fresh, rollup_path, "date")
+        _dynamic_overwrite(daily(events, rollups.touched_dates(events, done)), path, "date")
         if until is not None:
             spark.createDataFrame([(until,)], "received_until timestamp").write.mode("append").parquet(marks)
-    return spark.read.parquet(rollup_path)
+    return spark.read.parquet(path)
+
+
+def refresh_rollup(spark: SparkSession, events: DataFrame, rollup_path: str, dimension: str | None = None) -> DataFrame:
+    """Bring a daily rollup up to date, by package or by one dimension."""
+    if dimension is None:
+        return refresh_dates(spark, events, rollup_path, rollups.daily_package_rollup)
+    return refresh_dates(spark, events, rollup_path,
+                         lambda ev, dates: rollups.dimension_daily_rollup(ev, dimension, dates))
 
 
 def rollup_daily_package(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -239,6 +246,16 @@ def approx_unique_users_daily(spark: SparkSession, table_dir: str, start_date: d
     return rollups.approx_unique_users(sketches, start_date, end_date)
 
 
+def returning_users_between(spark: SparkSession, table_dir: str, first: tuple[date, date] = (date(2025, 4, 1), date(2025, 4, 30)),
+                            second: tuple[date, date] = (date(2025, 5, 1), date(2025, 5, 31)),
+                            out_dir: str | None = None) -> DataFrame:
+    """Bring the daily user summaries up to date, then compare two periods from them alone."""
+    t = Tables(spark, table_dir)
+    path = os.path.join(out_dir or new_run_dir(spark, "summaries"), "daily_users")
+    summaries = refresh_dates(spark, t.analytics_events, path, rollups.daily_user_summaries)
+    return rollups.returning_users_between(summaries, t.api_keys, first, second)
+
+
 def approx_unique_users_by_package(spark: SparkSession, table_dir: str) -> DataFrame:
     return rollups.approx_unique_users_by_package(Tables(spark, table_dir).analytics_events)
 
@@ -281,6 +298,14 @@ def subscription_state(spark: SparkSession, table_dir: str) -> DataFrame:
     return accounts.select("id", "subscription_tier", "subscription_status", "subscription_updated_at")
 
 
+def subscription_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write each account's periods of one plan and status and return them."""
+    t = Tables(spark, table_dir)
+    path = os.path.join(new_run_dir(spark, "subscriptions"), "history")
+    billing.subscription_history(t.billing_webhooks, t.accounts).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def package_sync_metering(spark: SparkSession, table_dir: str) -> DataFrame:
     """Write the metering records for the billing provider and return them."""
     return run_package_sync(spark, table_dir, new_run_dir(spark, "metering"))

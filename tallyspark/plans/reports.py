@@ -472,3 +472,7 @@ def version_changes(spark, table_dir) -> DataFrame:
 def custom_property_values(spark, table_dir) -> DataFrame:
     t = _t(spark, table_dir)
     return custom_events.custom_property_values(t.analytics_events, t.api_keys)
+
+
+def python_support_impact(spark, table_dir, start_date=DEFAULT_START_DATE, end_date=DEFAULT_END_DATE) -> DataFrame:
+    return users.python_support_impact(_t(spark, table_dir).analytics_events, start_date, end_date)
