@@ -16,6 +16,7 @@ import hashlib
 import os
 import pickle
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
@@ -32,7 +33,7 @@ from tallyspark.llm.common import blocks, id_and_text, saved
 #: Bytes of a text that are tokenised and joined as one fragment, and fragments joined at a time.
 RANGE_BYTES, FANIN = 1 << 16, 8
 #: Parts of texts that a worker process remembers.
-KEPT_PARTS = 500_000
+KEPT_PARTS = 200_000
 
 _between = re.compile(r"(?<=\S) (?=\S)")
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -127,27 +128,27 @@ class Tokenizers:
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes.fromhex(m[1]) if (m := _BYTE_PIECE.fullmatch(name)) else name.replace("▁", " ").encode()
                         for name in names]
-        self.a_bytes = {rank: token for token, rank in ranks.items()}
+        self.a_sizes = {rank: len(token) for token, rank in ranks.items()}
         self.known: dict[str, tuple | None] = {}
 
     def tokens(self, text: str, start: int = 0) -> Tokens | None:
-        """Tokens of a space and ``text``; None if a tokenizer doesn't give the same bytes back."""
+        """Tokens of a space and ``text``; None if the pieces don't give the same bytes back, as bytes always do."""
         a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + text.encode():
+        b_bytes = [self.b_bytes[i] for i in b]
+        if b"".join(b_bytes) != b" " + text.encode():
             return None
-        return Tokens(a, (np.cumsum([len(t) for t in a_bytes]) + start).tolist(),
+        return Tokens(a, (np.cumsum([self.a_sizes[i] for i in a]) + start).tolist(),
                       b, (np.cumsum([len(t) for t in b_bytes]) + start).tolist())
 
     def _learn(self, parts: list[str]) -> None:
-        """Remember text, link codes and counts of the groups of some parts; None if bytes are not given back."""
+        """Remember text, link codes (as bytes) and counts of the groups of some parts; None if bytes are not given back."""
         for part, b in zip(parts, self.b.encode(parts, num_threads=1)):
-            a, want = self.a.encode_ordinary(" " + part), b" " + part.encode()
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+            b_bytes = [self.b_bytes[i] for i in b]
             self.known[part] = None
-            if b"".join(a_bytes) == want == b"".join(b_bytes):
-                own = grouped(Tokens(a, list(accumulate(map(len, a_bytes))), b, list(accumulate(map(len, b_bytes)))))
-                self.known[part] = own.text, np.array(own.codes, dtype=np.int64), own.n, own.n_a, own.n_b
+            if b"".join(b_bytes) == b" " + part.encode():  # the other one always gives them back
+                a = self.a.encode_ordinary(" " + part)
+                own = grouped(Tokens(a, list(accumulate([self.a_sizes[i] for i in a])), b, list(accumulate(map(len, b_bytes)))))
+                self.known[part] = own.text, array("q", own.codes).tobytes(), own.n, own.n_a, own.n_b
 
     def parts(self, texts: list[str]) -> Iterator[list[tuple | None]]:
         """What is known of the parts of each text."""
@@ -216,7 +217,7 @@ def _short_texts(docs: DataFrame, files) -> DataFrame:
                         out.append(_result(next(numbers), doc_id, "", np.empty(0, np.int64), 0, 0, 0))
                     else:
                         groups, codes, *n = zip(*parts)
-                        out.append(_result(next(numbers), doc_id, ";".join(groups), np.concatenate(codes), *map(sum, n)))
+                        out.append(_result(next(numbers), doc_id, ";".join(groups), np.frombuffer(b"".join(codes), np.int64), *map(sum, n)))
                 yield _frame(out, _RESULT)
 
     return docs.mapInPandas(rows, _RESULT)
