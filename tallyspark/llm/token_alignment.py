@@ -296,7 +296,8 @@ def alignments(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
     same_first = Window.partitionBy(F.shiftright("code", 32))
     pairs = saved(pairs.withColumn("best", F.col("count") == F.max("count").over(same_first)), "linked-ids")
     links = rows.select("row", F.explode(F.arrays_zip("codes", "times")).alias("link")).select("row", "link.*")
-    sums = links.join(pairs, links.codes == pairs.code).groupBy("row").agg(
+    # the pairs outgrow a broadcast as the corpus grows, so they are never sent whole
+    sums = links.join(pairs.hint("merge"), links.codes == pairs.code).groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("count")).alias("count_sum"))
     return rows.join(sums, "row", "left").select(
