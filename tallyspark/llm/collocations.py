@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import RangeHash, blocks, byte_hash, mix, saved
+from tallyspark.llm.common import RangeHash, bit_table, blocks, byte_hash, held_in, mix, saved
 
 LONGEST = 4
 #: Fewest occurrences of a phrase that is reported.
@@ -27,8 +27,8 @@ LEAST = 30
 ABSORBED = 80
 #: Entries a trie holds before it gives subtrees away, and entries of a table before it bursts.
 TRIE_ENTRIES, TABLE_ENTRIES = 1_000_000, 1 << 15
-#: Branches of a node, and size of the bit table of frequent phrases (8 MB).
-BRANCHES, FILTER_BITS = 64, 1 << 26
+#: Branches of a node.
+BRANCHES = 64
 #: Distinct words a task holds before it passes their counts on.
 KEPT_WORDS = 500_000
 
@@ -167,21 +167,6 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(rows, "id long, lang string, word string, n long")
 
 
-def _bit(first: Column, second: Column) -> Column:
-    return F.shiftleft(first, 1).bitwiseXOR(second).bitwiseAND(F.lit(FILTER_BITS - 1))
-
-
-def bit_table(phrases: DataFrame, second: Column) -> np.ndarray:
-    """Bit table of phrases by their word ids ``w1`` and ``second``; its size doesn't depend on their number."""
-    bit = _bit(F.col("w1"), second)
-    cells = (phrases.select(F.shiftright(bit, 5).alias("cell"), F.expr("1L").alias("one"), bit.alias("bit"))
-             .select("cell", F.expr("shiftleft(one, cast(bit & 31 as int))").alias("bits"))
-             .groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow())
-    table = np.zeros(FILTER_BITS >> 5, dtype=np.uint32)
-    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().astype(np.uint32)
-    return table
-
-
 def phrase_counts(docs: DataFrame, shortest: int, longest: int, frequent: np.ndarray) -> DataFrame:
     """Frequent phrases of ``shortest`` to ``longest`` words: ids ``w1``, ``w2``, ... (0 beyond the end) and ``n``.
 
@@ -191,8 +176,7 @@ def phrase_counts(docs: DataFrame, shortest: int, longest: int, frequent: np.nda
     names = [f"w{i + 1}" for i in range(longest)]
 
     def known(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
-        bit = ((first << np.uint64(1)) ^ second) & np.uint64(FILTER_BITS - 1)
-        return (shared.value[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
+        return held_in(shared.value, (first << np.uint64(1)) ^ second)
 
     def frame(phrases: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
         return pd.DataFrame({name: phrases[:, i].view(np.int64) for i, name in enumerate(names)} | {"n": counts})
@@ -267,9 +251,8 @@ def collocations(docs: DataFrame, top: int = 2000) -> DataFrame:
     total = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     words = saved(counted.groupBy("id").agg(F.first("lang").alias("lang"), F.first("word").alias("word"),
                                             F.sum("n").alias("n")).where(F.col("n") >= LEAST), "words")
-    pairs = saved(phrase_counts(docs, 2, 2, bit_table(words.select(F.col("id").alias("w1")), F.lit(0).cast("long"))),
-                  "pairs")
-    longer = phrase_counts(docs, 3, LONGEST, bit_table(pairs, F.col("w2")))
+    pairs = saved(phrase_counts(docs, 2, 2, bit_table(words.select(F.shiftleft("id", 1).alias("code")))), "pairs")
+    longer = phrase_counts(docs, 3, LONGEST, bit_table(pairs.select(F.shiftleft("w1", 1).bitwiseXOR(F.col("w2")).alias("code"))))
     ids = F.filter(F.array(*[f"w{i + 1}" for i in range(LONGEST)]), lambda w: w != 0)
     phrases = saved(words.select(F.array("id").alias("phrase"), F.col("n").alias("a"))
                     .union(pairs.select(F.array("w1", "w2"), "n")).union(longer.select(ids, "n")), "phrases")

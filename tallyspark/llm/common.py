@@ -80,6 +80,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels
 
 
+#: Size of a bit table (8 MB), whatever it holds.
+TABLE_BITS = 1 << 26
+
+
+def bit_table(codes: DataFrame) -> np.ndarray:
+    """Bit table of the numbers in column ``code``, small enough to send to every task.
+
+    It may take numbers for held that are not, the more the fuller it is, but never misses one.
+    """
+    bit = F.col("code").bitwiseAND(F.lit(TABLE_BITS - 1))
+    cells = (codes.select(F.shiftright(bit, 5).alias("cell"), bit.alias("bit"))
+             .select("cell", F.expr("shiftleft(1L, cast(bit & 31 as int))").alias("bits"))
+             .groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow())
+    table = np.zeros(TABLE_BITS >> 5, dtype=np.uint32)
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().astype(np.uint32)
+    return table
+
+
+def held_in(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    bit = codes.astype(np.uint64) & np.uint64(TABLE_BITS - 1)
+    return (table[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
+
+
 # --- words of many texts at once, as numpy arrays ---------------------------------------------------
 
 #: Bytes that end a word: space and the control characters tab to carriage return.
