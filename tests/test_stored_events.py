@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tallyspark.functions.wire import is_iso_datetime, is_uuid
+from tallyspark.functions.wire import is_uuid, utc_timestamp
 from tallyspark.operators.events import deduplicate_events, resolve_user_identity
 from tallyspark.operators.rollups import approx_unique_users_by_package
 from tallyspark.sources import Tables
@@ -36,7 +36,7 @@ def test_white_space_is_no_identity(spark):
 def test_a_final_line_break_is_not_part_of_a_value(spark):
     rows = [("0a1b2c3d-0000-4000-8000-00000000000a", "2025-05-01T10:00:00Z")]
     df = spark.createDataFrame(rows + [(a + "\n", b + "\n") for a, b in rows], "s string, t string")
-    assert [tuple(r) for r in df.select(is_uuid("s"), is_iso_datetime("t")).collect()] == [(True, True), (False, False)]
+    assert [tuple(r) for r in df.select(is_uuid("s"), utc_timestamp("t").isNotNull()).collect()] == [(True, True), (False, False)]
 
 
 def test_packages_without_known_users_are_listed(spark):
