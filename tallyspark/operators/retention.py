@@ -2,8 +2,8 @@
 
 The purge is an anti-join of the events against the expired set of free-plan
 keys; the key list is a small dimension and the event side is never shuffled
-when Spark broadcasts it. Only the ``event_date`` partitions that hold expired
-rows need rewriting (see ``plans.jobs.run_retention_cleanup``).
+when Spark broadcasts it. Only the partitions that hold expired rows need
+rewriting (see ``plans.jobs.run_retention_cleanup``).
 """
 
 from __future__ import annotations

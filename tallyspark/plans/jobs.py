@@ -4,8 +4,8 @@ Every job writes under an output folder it is given (or a fresh run folder in
 the session's shared work folder) and is safe to re-run:
   * ingest appends only events whose id is not stored yet (ids are derived
     from request id and position, so a re-run produces the same ids);
-  * the retention purge rewrites only the event_date partitions holding
-    expired rows (dynamic partition overwrite from a staged copy);
+  * the retention purge rewrites only the partitions holding expired rows
+    (dynamic partition overwrite from a staged copy), and no other run's;
   * rollup refreshes replace the dates of newly arrived events, recomputed from all of theirs.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from datetime import date, datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ from tallyspark.session import new_run_dir
 from tallyspark.sources import Tables
 
 
+#: Stored events lie by day and, within a day, by the run that appended them. A purge thus replaces only
+#: what it has read, while further runs append.
+EVENT_PARTITIONS = ["event_date", "arrival"]
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
@@ -35,9 +41,9 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_col: str) -> None:
+def _dynamic_overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition_col).parquet(path)
+        .partitionBy(*partition_by).parquet(path)
 
 
 # ---------------------------------------------------------------- ingest
@@ -46,7 +52,7 @@ def run_ingest(spark: SparkSession, requests: DataFrame, keys: DataFrame, accoun
                out_dir: str) -> dict[str, str]:
     """Ingest a batch of raw requests into ``out_dir``.
 
-    Writes ``events`` (partitioned by event_date, appended without duplicates),
+    Writes ``events`` (by day and run, appended without duplicates; see ``read_events``),
     ``reports`` (one row per request, appended once), ``quota`` decisions and
     ``quarantine`` (all that was refused, with reasons). Quota windows that earlier
     runs opened are continued, so runs should follow the order of arrival.
@@ -74,7 +80,7 @@ def run_ingest(spark: SparkSession, requests: DataFrame, keys: DataFrame, accoun
     out["quota"] = quota
     for name in ["quota", "quarantine"]:
         _append_new(spark, out[name], paths[name], ["request_id"], arrived=arrived)
-    _append_new(spark, out["stored"], paths["events"], ["id"], partition_col="event_date", arrived=arrived)
+    append_events(spark, out["stored"], paths["events"], arrived)
     # last, as a request with a report counts as done
     _append_new(spark, out["report"], paths["reports"], ["request_id"])
     return paths
@@ -93,8 +99,19 @@ def ingest_missed(spark: SparkSession, requests: DataFrame, keys: DataFrame, acc
     return run_ingest(spark, requests, keys, accounts, out_dir)
 
 
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """The stored events that ingest has appended to ``path``."""
+    return spark.read.parquet(path).drop("arrival")
+
+
+def append_events(spark: SparkSession, stored: DataFrame, path: str, arrived: tuple) -> None:
+    """Append accepted events that are not stored yet, in folders of this run's own."""
+    _append_new(spark, stored.withColumn("arrival", F.lit(f"run-{uuid4().hex}")), path, ["id"],
+                partition_by=EVENT_PARTITIONS, arrived=arrived)
+
+
 def _append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str],
-                partition_col: str | None = None, arrived: tuple | None = None) -> None:
+                partition_by: list[str] | None = None, arrived: tuple | None = None) -> None:
     """Append rows whose key is not in the table yet (idempotent re-runs).
 
     ``arrived`` is the range of ``received_at`` in ``df``; copies share it, so only stored rows in
@@ -106,8 +123,8 @@ def _append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str],
             existing = existing.filter(F.col("received_at").between(*arrived))
         df = df.join(existing.select(*key), key, "left_anti")
     writer = df.write.mode("append")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
@@ -116,7 +133,7 @@ def ingest_events(spark: SparkSession, table_dir: str, out_dir: str | None = Non
     t = Tables(spark, table_dir)
     out_dir = out_dir or new_run_dir(spark, "ingest")
     paths = run_ingest(spark, t.ingest_requests, t.api_keys, t.accounts, out_dir)
-    return spark.read.parquet(paths["events"])
+    return read_events(spark, paths["events"])
 
 
 def _all_requests(t: Tables) -> DataFrame:
@@ -160,34 +177,39 @@ def deduplicate_events(spark: SparkSession, table_dir: str, out_dir: str | None
 
 def run_retention_cleanup(spark: SparkSession, events_path: str, keys: DataFrame, accounts: DataFrame,
                           report_path: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Purge expired free-plan events from an events table partitioned by event_date.
+    """Purge expired free-plan events from an events table partitioned by day, and by run if ingest wrote it.
 
     Only partitions that hold expired rows are rewritten; their kept rows are
-    staged first because a table cannot be overwritten while it is read. The
+    staged first because a table cannot be overwritten while it is read. Runs that
+    append meanwhile write partitions of their own, so their events stay. The
     run's report row is appended to ``report_path``.
     """
     events = spark.read.parquet(events_path)
+    partitions = [c for c in EVENT_PARTITIONS if c in events.columns]
+    folder = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), c) for c in partitions])
+
+    def folders(rows: DataFrame) -> set[str]:
+        """Partitions of some rows: no more than the folders that Spark lists for every read."""
+        return {r["folder"] for r in rows.select(folder.alias("folder")).distinct().collect()}
+
     expired = retention.expired_events(events, keys, accounts, as_of)
     report = retention.retention_cleanup_report(events, keys, accounts, as_of) \
         .withColumn("run_at", F.current_timestamp())
     report.write.mode("append").parquet(report_path)
-    # The days holding expired rows: at most one per calendar day of the retained span.
-    affected_days = [r["event_date"] for r in expired.select("event_date").distinct().collect()]
-    if not affected_days:
+    affected = folders(expired)
+    if not affected:
         return spark.read.parquet(report_path)
-    affected = spark.createDataFrame([(d,) for d in affected_days], "event_date date")
-    keep = retention.retention_keep(events, keys, accounts, as_of).join(affected, "event_date", "left_semi")
+    keep = retention.retention_keep(events.filter(folder.isin(affected)), keys, accounts, as_of)
     staged = new_run_dir(spark, "retention-staging")
-    keep.write.partitionBy("event_date").parquet(staged)
+    keep.write.partitionBy(*partitions).parquet(staged)
     kept = read_if_exists(spark, staged)
-    kept_days = set() if kept is None else {r["event_date"] for r in kept.select("event_date").distinct().collect()}
     if kept is not None:
-        _dynamic_overwrite(kept, events_path, "event_date")
-    # Dynamic overwrite only replaces partitions that receive rows; a day whose
+        _dynamic_overwrite(kept, events_path, *partitions)
+    # Dynamic overwrite only replaces partitions that receive rows; one whose
     # rows all expired is overwritten with an empty file instead.
-    empty = spark.createDataFrame([], events.drop("event_date").schema)
-    for day in sorted(set(affected_days) - kept_days):
-        empty.write.mode("overwrite").parquet(os.path.join(events_path, f"event_date={day}"))
+    empty = spark.createDataFrame([], events.drop(*partitions).schema)
+    for emptied in sorted(affected - (set() if kept is None else folders(kept))):
+        empty.write.mode("overwrite").parquet(os.path.join(events_path, emptied))
     return spark.read.parquet(report_path)
 
 

@@ -26,7 +26,7 @@ def test_ingest_is_idempotent_and_stream_equals_batch(spark, sf001):
     paths = jobs.run_ingest(spark, t.ingest_requests, t.api_keys, t.accounts, out)
     first = spark.read.parquet(paths["events"]).count()
     jobs.run_ingest(spark, t.ingest_requests, t.api_keys, t.accounts, out)
-    stored = spark.read.parquet(paths["events"])
+    stored = jobs.read_events(spark, paths["events"])
     assert stored.count() == first
     assert stored.select("id").distinct().count() == first
     report = spark.read.parquet(paths["reports"])
@@ -36,7 +36,7 @@ def test_ingest_is_idempotent_and_stream_equals_batch(spark, sf001):
     s_paths = streams.run_stream_ingest(spark, stream_source_path(sf001, "ingest_requests"), t.api_keys,
                                         t.accounts, stream_out)
     cols = [c for c in stored.columns if c != "id"]
-    assert _rows(spark.read.parquet(s_paths["events"]), cols) == _rows(stored, cols)
+    assert _rows(jobs.read_events(spark, s_paths["events"]), cols) == _rows(stored, cols)
     assert _rows(spark.read.parquet(s_paths["reports"]), ["request_id", "status", "created", "failed"]) == \
         _rows(report, ["request_id", "status", "created", "failed"])
 
@@ -59,6 +59,30 @@ def test_retention_purge_keeps_the_rest_and_reruns_cleanly(spark, sf001):
     assert sorted(r["total_deleted"] for r in report.collect()) == [0, expired]
 
 
+def test_events_appended_during_a_purge_survive_it(spark, sf001, monkeypatch):
+    t = Tables(spark, sf001)
+    run = tempfile.mkdtemp(prefix="retention-")
+    path, as_of = os.path.join(run, "events"), datetime(2025, 6, 1, tzinfo=timezone.utc)
+    events = t.analytics_events.withColumn("event_date", utc_date("event_timestamp"))
+    early, late = events.filter("pmod(hash(id), 3) > 0"), events.filter("pmod(hash(id), 3) = 0")
+    arrived = events.agg(F.min("received_at"), F.max("received_at")).first()
+    jobs.append_events(spark, early, path, arrived)
+    overwrite = jobs._dynamic_overwrite
+
+    def append_then_overwrite(*args):
+        jobs.append_events(spark, late, path, arrived)
+        overwrite(*args)
+
+    monkeypatch.setattr(jobs, "_dynamic_overwrite", append_then_overwrite)
+    jobs.run_retention_cleanup(spark, path, t.api_keys, t.accounts, os.path.join(run, "reports"), as_of)
+    expected = retention.retention_keep(early, t.api_keys, t.accounts, as_of).union(late)
+    assert _rows(jobs.read_events(spark, path), ["id"]) == _rows(expected, ["id"])
+    monkeypatch.undo()
+    jobs.run_retention_cleanup(spark, path, t.api_keys, t.accounts, os.path.join(run, "reports"), as_of)
+    expected = retention.retention_keep(events, t.api_keys, t.accounts, as_of)
+    assert _rows(jobs.read_events(spark, path), ["id"]) == _rows(expected, ["id"])
+
+
 def _files(path: str) -> dict[str, set[str]]:
     """Data files by date partition: a date that is computed again gets new ones."""
     return {d: {f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")}
