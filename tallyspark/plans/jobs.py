@@ -82,7 +82,7 @@ def run_ingest(spark: SparkSession, requests: DataFrame, keys: DataFrame, accoun
         _append_new(spark, out[name], paths[name], ["request_id"], arrived=arrived)
     append_events(spark, out["stored"], paths["events"], arrived)
     # last, as a request with a report counts as done
-    _append_new(spark, out["report"], paths["reports"], ["request_id"])
+    _append_new(spark, out["report"], paths["reports"], ["request_id"], arrived=arrived)
     return paths
 
 
@@ -144,7 +144,7 @@ def ingest_batch_report(spark: SparkSession, table_dir: str, out_dir: str | None
     """Run the ingest and return the report it wrote, one row per request."""
     t = Tables(spark, table_dir)
     paths = run_ingest(spark, t.ingest_requests, t.api_keys, t.accounts, out_dir or new_run_dir(spark, "ingest"))
-    return spark.read.parquet(paths["reports"])
+    return spark.read.parquet(paths["reports"]).drop("received_at")
 
 
 def ingest_quarantine(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
