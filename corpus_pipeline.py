@@ -17,13 +17,19 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+#: From this score on, the language of a text counts for more than the ``lang`` that came with it.
+SURE = 0.9
+
+
 def known_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Documents with a language: texts without any letter go, and a missing ``lang`` is filled in.
+    """Documents with their language, by which they are packed later; texts without any letter go.
 
-    If no document has a ``lang`` to learn from, all are kept and marked as of unknown language.
+    A missing ``lang`` is filled in, and one that the text clearly contradicts is replaced. If no document has a
+    ``lang`` to learn from, all are kept and marked as of unknown language.
     """
     told = byte_network.identify(docs.where(F.col("text").rlike(r"\p{L}")), byte_network.fit(docs))
-    return told.withColumn("lang", F.coalesce("lang", "_language.lang")).select(docs.columns)
+    lang = F.when(F.col("lang").isNull() | (F.col("_language.score") >= SURE), F.col("_language.lang")).otherwise(F.col("lang"))
+    return told.withColumn("lang", lang).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -56,8 +62,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, table_dir: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Token pieces with their places in sequences of 2048 tokens; a text without words is one closing token."""
-    return bin_completion.pack(bin_completion.cut_pieces(docs, bin_completion.read_tokenizer()))
+    """Token pieces with their places in sequences of 2048 tokens, each of one language.
+
+    A text without words is one closing token.
+    """
+    pieces = bin_completion.cut_pieces(docs, bin_completion.read_tokenizer(), kind="lang")
+    return bin_completion.pack(pieces, kind="lang")
 
 
 STAGES = [

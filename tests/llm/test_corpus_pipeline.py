@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -47,6 +48,21 @@ def test_all_stay_if_no_language_is_known(spark):
     assert [(r["doc_id"], r["lang"]) for r in found.collect()] == [(1, "und")]
 
 
+def test_documents_are_packed_by_the_language_of_their_texts(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    # made-up sentences; the last two documents have no label and a wrong one
+    words = {"de": "der Zug fährt heute nicht über die alte Brücke und wir warten schon",
+             "en": "the train does not cross that old bridge today so we are still waiting"}
+    texts = [(i, " ".join(random.Random(i).choices(words[lang].split(), k=60)), lang)
+             for i, lang in enumerate(["de", "en"] * 150)]
+    rows = [(i, t, {298: None, 299: "de"}.get(i, lang)) for i, t, lang in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.packed(spark, corpus_pipeline.known_language(spark, docs, ""), "").collect()
+    assert {r["doc_id"]: r["lang"] for r in found} == {i: lang for i, _, lang in texts}
+    assert len({(r["sequence_id"], r["lang"]) for r in found}) == len({r["sequence_id"] for r in found}) > 2
+
+
 def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows(), COLUMNS)
     found = corpus_pipeline.one_of_each_group(spark, docs, "")
