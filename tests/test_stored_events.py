@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tallyspark.functions.wire import is_uuid, utc_timestamp
+from tallyspark.operators import ingest as ingest_ops
 from tallyspark.operators.events import deduplicate_events, resolve_user_identity
 from tallyspark.operators.rollups import approx_unique_users_by_package
+from tallyspark.schema import INGEST_REQUESTS
 from tallyspark.sources import Tables
 
 
@@ -42,3 +44,24 @@ def test_a_final_line_break_is_not_part_of_a_value(spark):
 def test_packages_without_known_users_are_listed(spark):
     events = spark.createDataFrame([("a", None), ("b", "u"), ("b", "v")], "package_name string, user_identifier string")
     assert dict(approx_unique_users_by_package(events).collect()) == {"a": 0, "b": 2}
+
+
+def _times_computed(rows, what: str) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().toString().count(what)
+
+
+def test_bodies_are_parsed_and_accepted_events_worked_out_once(spark):
+    requests = spark.createDataFrame([], INGEST_REQUESTS)
+    assert _times_computed(ingest_ops.parse_wire_events(requests), "parseJson") == 1
+    # made-up request that was accepted
+    body = '{"package_name": "pkg", "colour": "red"}'
+    requests = spark.createDataFrame([(1, dt.datetime(2025, 5, 1), "event", "ak_made_up", body)],
+                                     "request_id long, received_at timestamp, endpoint string, api_key string, body string")
+    decided = requests.drop("body").selectExpr("*", "'ok' AS status", "'pkg' AS key_package", "1 AS batch_size", "'' AS reason")
+    kept = []
+    out = ingest_ops.finish_ingest(decided, requests, lambda events: kept.append(events) or events.checkpoint())
+    assert len(kept) == 1
+    assert _times_computed(out["stored"], "parseJson") == _times_computed(out["report"], "parseJson") == 0
+    assert [(r["package_name"], r["extra_data"]) for r in out["stored"].collect()] == [("pkg", '{"colour":"red"}')]
+    assert [(r["created"], r["failed"]) for r in out["report"].collect()] == [(1, 0)]
+    assert out["quarantine"].count() == 0
