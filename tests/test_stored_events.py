@@ -65,3 +65,16 @@ def test_bodies_are_parsed_and_accepted_events_worked_out_once(spark):
     assert [(r["package_name"], r["extra_data"]) for r in out["stored"].collect()] == [("pkg", '{"colour":"red"}')]
     assert [(r["created"], r["failed"]) for r in out["report"].collect()] == [(1, 0)]
     assert out["quarantine"].count() == 0
+
+
+def test_accepting_events_parses_each_body_once_and_reads_its_fields_together(spark):
+    # made-up request that was accepted
+    body = '{"package_name": "pkg", "os_type": "Linux", "cpu_count": 4, "virtual_env": true}'
+    decided = spark.createDataFrame([(1, dt.datetime(2025, 5, 1), "event", "ak_made_up", body, "ok", "pkg", 1, "")], (
+        "request_id long, received_at timestamp, endpoint string, api_key string, body string, status string, "
+        "key_package string, batch_size int, reason string"))
+    kept = []
+    ingest_ops.finish_ingest(decided, decided, lambda events: kept.append(events) or events)
+    assert _times_computed(kept[0], "parseJson") == 1
+    assert _times_computed(kept[0], "Join") == 0
+    assert [(r["os_type"], r["cpu_count"], r["virtual_env"]) for r in kept[0].collect()] == [("Linux", 4, True)]
