@@ -50,7 +50,7 @@ def quota_usage_by_key(spark, table_dir) -> DataFrame:
 
 
 def ingest_rejections_daily(spark, table_dir) -> DataFrame:
-    return ops.ingest_rejections_daily(_with_peaks(spark, table_dir)["quarantine"])
+    return ops.ingest_rejections_daily(_with_peaks(spark, table_dir)["refusals"])
 
 
 def accepted_events(spark, table_dir) -> DataFrame:

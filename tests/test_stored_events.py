@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tallyspark.functions.wire import is_uuid, utc_timestamp
 from tallyspark.operators import ingest as ingest_ops
 from tallyspark.operators.events import deduplicate_events, resolve_user_identity
 from tallyspark.operators.rollups import approx_unique_users_by_package
-from tallyspark.schema import INGEST_REQUESTS
+from tallyspark.schema import ACCOUNTS, API_KEY_PREFIX, API_KEYS, INGEST_REQUESTS
 from tallyspark.sources import Tables
 
 
@@ -78,3 +79,40 @@ def test_accepting_events_parses_each_body_once_and_reads_its_fields_together(sp
     assert _times_computed(kept[0], "parseJson") == 1
     assert _times_computed(kept[0], "Join") == 0
     assert [(r["os_type"], r["cpu_count"], r["virtual_env"]) for r in kept[0].collect()] == [("Linux", 4, True)]
+
+
+def test_refusals_are_counted_from_the_first_check_of_each_event(spark):
+    at = dt.datetime(2025, 5, 1)
+    # made-up keys and events: a sound one beside one that lacks all its fields, and one for another package
+    sound = json.dumps({"session_id": "0a1b2c3d-0000-4000-8000-00000000000a", "package_name": "pkg", "package_version": "1.0",
+                        "python_version": "3.12.1", "python_implementation": "CPython", "os_type": "Linux",
+                        "event_timestamp": "2025-05-01T10:00:00Z", "installation_method": "pip", "cpu_count": 4,
+                        "installation_id": "0a1b2c3d-0000-4000-8000-00000000000b", "architecture": "x86_64"})
+    other = sound.replace('"pkg"', '"other"')
+    bodies = [("batch", f'{{"events": [{sound}, {{}}]}}'), ("batch", f'{{"events": [{sound}, {other}]}}'), ("event", "no JSON"),
+              ("batch", '{"events": []}')]
+    requests = spark.createDataFrame([(i, endpoint, f"{API_KEY_PREFIX}made_up", at, body) for i, (endpoint, body) in enumerate(bodies)],
+                                     INGEST_REQUESTS)
+    keys = spark.createDataFrame([(1, "pkg", f"{API_KEY_PREFIX}made_up", 1, True, None, at, at)], API_KEYS)
+    accounts = spark.createDataFrame([(1, "a@example.org", True, True, False, "free", "active", at, at, at)], ACCOUNTS)
+    out = ingest_ops.ingest(requests, keys, accounts)
+    assert _times_computed(out["refusals"], "parseJson") == 0
+    found = sorted((r.request_id, r.event_index, r.reasons, r.n_events) for r in out["refusals"].collect())
+    assert found == [(0, 0, ["invalid_request"], 1), (0, 1, ["missing_field"], 1), (1, 1, ["package_mismatch"], 1),
+                     (2, None, ["malformed_body"], 0), (3, None, ["empty_batch"], 0)]
+    assert out["quarantine"].drop("payload").exceptAll(out["refusals"]).isEmpty()
+    assert out["quarantine"].count() == len(found)
+
+
+def test_quarantine_takes_failure_codes_from_the_first_check(spark):
+    # made-up request whose only event was found to lack its fields
+    decided = spark.createDataFrame([(1, dt.datetime(2025, 5, 1), "event", "ak_made_up", "{}", "invalid", 1, "", [("pkg", ["bad_int"])])], (
+        "request_id long, received_at timestamp, endpoint string, api_key string, body string, status string, "
+        "batch_size int, reason string, checked_events array<struct<package_name: string, failures: array<string>>>"))
+    refused = ingest_ops.refused_requests(decided.withColumn("error", F.lit(None).cast("string")))
+    assert [(r["reasons"], r["payload"]) for r in refused.collect()] == [(["bad_int"], "{}")]
+
+
+def test_requests_to_check_keep_all_shuffle_partitions(spark):
+    requests = spark.createDataFrame([(i, "event", None, dt.datetime(2025, 5, 1), "{}") for i in range(3)], INGEST_REQUESTS)
+    assert ingest_ops.distinct_requests(requests).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
