@@ -131,6 +131,46 @@ def test_pieces_and_places(spark, no_docs, tokenizer_json):
     assert bc.pack(bc.cut_pieces(no_docs, tokenizer_json)).count() == 0
 
 
+class Watched:
+    """A tokenizer that notes the words it is given."""
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer, self.words = Tokenizer.from_str(tokenizer_json), []
+
+    def __getattr__(self, name: str):
+        return getattr(self.tokenizer, name)
+
+    def encode_batch_fast(self, texts: list[str], **how):
+        self.words += [word for t in texts for word in t.split()]
+        return self.tokenizer.encode_batch_fast(texts, **how)
+
+
+def test_words_are_encoded_once(tokenizer_json):
+    """Case and punctuation behind a word don't make it a new one; hardly any is encoded again."""
+    bases = [a + b + c for a in ("thon", "inger", "été", "uxle") for b in map(chr, range(97, 123)) for c in map(chr, range(97, 123))]
+    texts = [" ".join((w.capitalize() if w[0] < "z" else w) + mark for w in bases) for mark in ("", ",", ".", "!")]
+    watched = Watched(tokenizer_json)
+    words = bc.WordTokens(watched)
+    watched.words = []
+    found = [ids for text in texts for ids in words.of([text, text.lower()])]
+    assert len(watched.words) <= 1.01 * len(bases)
+    want = [words.tokenizer.encode(t, add_special_tokens=False).ids for text in texts for t in (text, text.lower())]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == want
+
+
+@pytest.mark.parametrize("parts, ids", [(1 << 21, 1 << 23), (64, 1 << 23), (1 << 21, 500), (4, 4)])
+def test_tokens_of_texts_whatever_is_kept(monkeypatch, tokenizer_json, parts, ids):
+    monkeypatch.setattr(bc, "KEPT_PARTS", parts)
+    monkeypatch.setattr(bc, "KEPT_IDS", ids)
+    # the marks of special tokens inside texts are made up for this test
+    texts = [*(t or "" for t in odd_texts()), *(prose(i, 300) for i in range(20)), "x<|endoftext|>y <|ENDOFTEXT|>, <|startoftext|>",
+             "I'LL 'tis a'sb.'s café's É.É×3 ÷é÷ a÷. “é”, é.—x 中文。abc,中 12ab3 á. a̸= x≠ ﬁ. İ.i A.\t.b\r\n\x0b\x0cq a\x0b! a\x1cb"]
+    words, tokenizer = bc.WordTokens(Tokenizer.from_str(tokenizer_json)), Tokenizer.from_str(tokenizer_json)
+    for some in (texts[:40], texts[40:], texts):
+        want = [tokenizer.encode(t, add_special_tokens=False).ids for t in some]
+        assert [np.frombuffer(own, "<u4").tolist() for own in words.of(some)] == want
+
+
 def test_sequences_hold_one_kind(spark):
     rows = [(i, 0, 0, 300 + 7 * (i % 50), ["de", "en", None][i % 3]) for i in range(300)]
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, lang string")
