@@ -57,6 +57,21 @@ def test_empty_table(no_docs):
     assert without_repeats(no_docs, Rule("word", 20, True)).count() == 0
 
 
+def test_texts_are_shuffled_once(spark, odd_docs, tmp_path, capsys):
+    """The join with open places and the join with spans read one and the same shuffle."""
+    odd_docs.write.parquet(str(tmp_path / "docs"))
+    set_here = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in set_here}
+    try:
+        for k, v in set_here.items():
+            spark.conf.set(k, v)
+        without_repeats(spark.read.parquet(str(tmp_path / "docs")), Rule("byte", 400, False)).explain()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#\d+\]", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("rule", [Rule("word", 20, True), Rule("byte", 100, False)])
 def test_common_passage_in_other_text_each_time(spark, monkeypatch, rule):
     """No task may hold all places of a passage that stands in most documents."""
